@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from migrawatch.operators import catalog
+from migrawatch.operators import catalog, config, fingerprints, layout, naming
 from migrawatch.sources.tables import read_table
 
 
@@ -33,3 +33,101 @@ def grant_roles(spark: SparkSession, folder: str) -> DataFrame:
 def required_roles(spark: SparkSession, folder: str) -> DataFrame:
     """The login and granted roles that must exist before migrations run."""
     return catalog.required_roles(_tree(spark, folder))
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "repo_files")
+
+
+def _config(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    files = config.properties_files(_tree(spark, folder))
+    return files, config.read_config(files)
+
+
+def read_config(spark: SparkSession, folder: str) -> DataFrame:
+    """Every properties file as ordered line rows with key and value."""
+    return _config(spark, folder)[1]
+
+
+def classify_engine(spark: SparkSession, folder: str) -> DataFrame:
+    """Each repository's database engine, or why it is rejected."""
+    files, lines = _config(spark, folder)
+    repo_ids = _files(spark, folder).select("repo_id").distinct()
+    return config.classify_engine(repo_ids, files, lines)
+
+
+def engine_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Repositories per engine outcome across the fleet."""
+    return config.engine_census(classify_engine(spark, folder))
+
+
+def duplicate_config_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Properties keys defined more than once."""
+    return config.duplicate_keys(_config(spark, folder)[1])
+
+
+def plaintext_config_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Properties entries holding a plain-text credential (length only)."""
+    return config.plaintext_credentials(_config(spark, folder)[1])
+
+
+def patch_config(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's connection keys before and after patching, masked."""
+    files, lines = _config(spark, folder)
+    return config.patch_log(read_table(spark, folder, "runs"), files, lines)
+
+
+def patched_config_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's patched properties file."""
+    files, lines = _config(spark, folder)
+    return config.patched_files(read_table(spark, folder, "runs"), files, lines)
+
+
+def check_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Required paths each registered repository lacks."""
+    return layout.check_layout(read_table(spark, folder, "repos"), _tree(spark, folder))
+
+
+def pending_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending SQL scripts per registered repository; none is a usage error."""
+    return layout.pending_inputs(read_table(spark, folder, "repos"), _files(spark, folder))
+
+
+def overlay_scripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each repository's tree with its input directory replaced by pending scripts."""
+    return layout.overlay(_files(spark, folder))
+
+
+def pending_tree_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What overlaying the pending scripts would change, per relative path."""
+    return layout.pending_tree_diff(_files(spark, folder))
+
+
+def ingest_repo_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """A clean keyed file table with each file's role, size and digest."""
+    return layout.ingest_files(_files(spark, folder))
+
+
+def pair_rollbacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Naming check and forward/rollback pairing of input-directory scripts."""
+    return naming.pair_rollbacks(_files(spark, folder)).select("repo_id", "path", "outcome", "partner")
+
+
+def rollback_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository, how many forward scripts have a rollback."""
+    return naming.rollback_coverage(naming.pair_rollbacks(_files(spark, folder)))
+
+
+def script_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbering range, gaps and reuse of forward scripts per directory."""
+    return naming.sequence_gaps(naming.pair_rollbacks(_files(spark, folder)))
+
+
+def tree_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Which repository trees are new, changed, unchanged or removed."""
+    return fingerprints.tree_fingerprints(_tree(spark, folder), read_table(spark, folder, "file_manifest"))
+
+
+def duplicate_scripts(spark: SparkSession, folder: str) -> DataFrame:
+    """SQL scripts with byte-identical content across the fleet."""
+    return fingerprints.duplicate_scripts(_tree(spark, folder))
