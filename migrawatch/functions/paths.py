@@ -70,7 +70,7 @@ def normalize_path(path: Column | str) -> Column:
         F.array().cast("array<string>"),
         lambda acc, x: F.when((x == "") | (x == "."), acc)
         .when(
-            (x == "..") & (F.size(acc) > 0) & (F.element_at(acc, -1) != ".."),
+            (x == "..") & (F.size(acc) > 0) & (F.try_element_at(acc, F.lit(-1)) != ".."),
             F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0))),
         )
         .otherwise(F.concat(acc, F.array(x))),

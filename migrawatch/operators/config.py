@@ -140,10 +140,9 @@ def plaintext_credentials(config_lines: DataFrame) -> DataFrame:
 def engine_census(engines: DataFrame) -> DataFrame:
     """Repos per engine outcome and their share of all classified repos."""
     per = engines.groupBy("engine").agg(F.countDistinct("repo_id").alias("repos"))
-    total = engines.agg(F.countDistinct("repo_id").alias("_total"))
-    # ``total`` is a single-row aggregate.
-    return per.join(total, how="inner").select(
-        "engine", F.col("repos").cast("long"), (F.col("repos") / F.col("_total")).alias("share")
+    total = engines.select("repo_id").distinct().count()
+    return per.select(
+        "engine", F.col("repos").cast("long"), (F.col("repos") / F.lit(max(total, 1))).alias("share")
     )
 
 

@@ -13,21 +13,39 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKET_WIDTH = 1 << 17
 
 _B = "__bucket"
 
 
-def _bucket(order: str, width: int) -> Column:
-    # Truncating division is monotone in the ordering, which is all we need.
-    return F.expr(f"`{order}` div {int(width)}")
+def _bucket(df: DataFrame, order: str | list[str], width: int) -> Column:
+    """Bucket of a row: its first ordering column divided by ``width``.
+
+    Truncating division is monotone in the ordering, which is all we need.
+    Timestamps bucket by their microseconds since the epoch.
+    """
+    first = order if isinstance(order, str) else order[0]
+    value = f"`{first}`"
+    if isinstance(df.schema[first].dataType, (T.TimestampType, T.TimestampNTZType)):
+        value = f"unix_micros({value})"
+    return F.expr(f"{value} div {int(width)}")
+
+
+def _cols(order: str | list[str]) -> list[str]:
+    return [order] if isinstance(order, str) else list(order)
+
+
+def _order_value(order: str | list[str]) -> Column:
+    cols = _cols(order)
+    return F.col(cols[0]) if len(cols) == 1 else F.struct(*cols)
 
 
 def last_before(
     df: DataFrame,
     keys: list[str],
-    order: str,
+    order: str | list[str],
     value: Column,
     out: str,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
@@ -38,15 +56,15 @@ def last_before(
     group. The result is null when no earlier row has a value.
     """
     v, vb, carry = "__v", "__last_in_bucket", "__carry_in"
-    staged = df.withColumn(v, value).withColumn(_B, _bucket(order, bucket_width))
+    staged = df.withColumn(v, value).withColumn(_B, _bucket(df, order, bucket_width))
     within = staged.withColumn(
         out,
         F.last(v, ignorenulls=True).over(
-            Window.partitionBy(*keys, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+            Window.partitionBy(*keys, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
         ),
     )
     per_bucket = staged.groupBy(*keys, _B).agg(
-        F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.col(order))).alias(vb)
+        F.max_by(F.col(v), F.when(F.col(v).isNotNull(), _order_value(order))).alias(vb)
     )
     carried = per_bucket.withColumn(
         carry,
@@ -64,15 +82,15 @@ def last_before(
 def rank_within(
     df: DataFrame,
     keys: list[str],
-    order: str,
+    order: str | list[str],
     out: str,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row in its key by ``order``."""
     n, before = "__n", "__before"
-    staged = df.withColumn(_B, _bucket(order, bucket_width))
+    staged = df.withColumn(_B, _bucket(df, order, bucket_width))
     within = staged.withColumn(
-        out, F.row_number().over(Window.partitionBy(*keys, _B).orderBy(order))
+        out, F.row_number().over(Window.partitionBy(*keys, _B).orderBy(*_cols(order)))
     )
     counts = staged.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias(n))
     offsets = counts.withColumn(

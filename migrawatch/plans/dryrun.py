@@ -97,9 +97,12 @@ def _summary(classified: DataFrame, tag: str, t: int, diff: DataFrame) -> DataFr
     sides = diff.agg(
         F.coalesce(F.sum(F.when(F.col("side") == "missing", F.col("n"))), F.lit(0)).cast("long").alias("missing"),
         F.coalesce(F.sum(F.when(F.col("side") == "unexpected", F.col("n"))), F.lit(0)).cast("long").alias("unexpected"),
+    ).first()
+    joined = counts.select(
+        "*",
+        F.lit(sides["missing"]).cast("long").alias("missing"),
+        F.lit(sides["unexpected"]).cast("long").alias("unexpected"),
     )
-    # Both sides are single-row aggregates.
-    joined = counts.join(sides, how="inner")
     ok = (
         (F.col("conflicts") == 0) & (F.col("undo_missing") == 0)
         & (F.col("missing") == 0) & (F.col("unexpected") == 0)

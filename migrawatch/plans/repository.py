@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from migrawatch.operators import catalog, config, fingerprints, layout, naming
+from migrawatch.operators import catalog, changelog, config, fingerprints, layout, naming
+from migrawatch.sources import changelogs
 from migrawatch.sources.tables import read_table
 
 
@@ -131,3 +132,28 @@ def tree_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_scripts(spark: SparkSession, folder: str) -> DataFrame:
     """SQL scripts with byte-identical content across the fleet."""
     return fingerprints.duplicate_scripts(_tree(spark, folder))
+
+
+def read_changelogs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every changelog XML file with its include paths and tags."""
+    return changelogs.read_changelogs(_tree(spark, folder))
+
+
+def first_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """The first tag of each master changelog's first include, or why not."""
+    return changelog.first_tag(_tree(spark, folder))
+
+
+def changelog_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Release tags declared per repository, flagged when in several files."""
+    return changelog.changelog_tags(changelogs.read_changelogs(_tree(spark, folder)))
+
+
+def orphan_changelogs(spark: SparkSession, folder: str) -> DataFrame:
+    """Changelog files no master changelog includes."""
+    return changelog.orphan_changelogs(changelogs.read_changelogs(_tree(spark, folder)))
+
+
+def changelog_include_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """Every changelog reachable from the master, with depth and status."""
+    return changelog.include_closure(_tree(spark, folder))
