@@ -5,9 +5,12 @@ Every function takes ``(spark, folder)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from migrawatch.operators import catalog, changelog, config, fingerprints, layout, naming
+from migrawatch.operators import build, catalog, changelog, config, fingerprints, layout, naming
 from migrawatch.sources import changelogs
 from migrawatch.sources.tables import read_table
 
@@ -157,3 +160,30 @@ def orphan_changelogs(spark: SparkSession, folder: str) -> DataFrame:
 def changelog_include_closure(spark: SparkSession, folder: str) -> DataFrame:
     """Every changelog reachable from the master, with depth and status."""
     return changelog.include_closure(_tree(spark, folder))
+
+
+def patch_build_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Build files whose migration plugin lacks the driver dependency, patched."""
+    return build.patch_build_files(_tree(spark, folder))
+
+
+def write_patched_build_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write the patched build file of every INJECTED repository."""
+    patched = patch_build_files(spark, folder)
+    patched.where(F.col("outcome") == "INJECTED").select("repo_id", "patched").write.mode("overwrite").parquet(
+        os.path.join(out_dir, "patched_build_files")
+    )
+    return patched
+
+
+def write_patched_config(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write every run's patched properties file and return the change log."""
+    patched_config_files(spark, folder).write.mode("overwrite").parquet(os.path.join(out_dir, "patched_config"))
+    return patch_config(spark, folder)
+
+
+def write_file_table(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write the keyed file table partitioned by origin; reruns replace it."""
+    table = ingest_repo_trees(spark, folder)
+    table.write.mode("overwrite").partitionBy("origin").parquet(os.path.join(out_dir, "files"))
+    return spark.read.parquet(os.path.join(out_dir, "files"))
