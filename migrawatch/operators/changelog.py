@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from migrawatch.functions.paths import MASTER_DIR, SCHEMA_DIR, directly_in, is_xml, normalize_path
-from migrawatch.session import checkpoint_root
+from migrawatch.session import cut_lineage
 from migrawatch.sources.changelogs import parse_changelog
 
 
@@ -85,9 +85,9 @@ def include_closure(tree: DataFrame, master_dir: str = MASTER_DIR, max_rounds: i
     Breadth-first: each round parses only the newly reached files, turns
     their include elements into targets and keeps targets not seen before.
     Rounds end when nothing new is reached; each round's frontier is
-    checkpointed to the shared checkpoint folder to keep plans small.
+    checkpointed to the shared checkpoint folder, when one is configured,
+    to keep plans small.
     """
-    checkpoint_root(tree.sparkSession)
     files = tree.select("repo_id", "path", "content").dropDuplicates(["repo_id", "path"])
     frontier = masters(tree, master_dir).select("repo_id", F.col("master").alias("path"), F.lit(0).alias("depth"))
     reached = None
@@ -105,17 +105,18 @@ def include_closure(tree: DataFrame, master_dir: str = MASTER_DIR, max_rounds: i
             "depth",
             F.when(~F.col("exists"), "MISSING").when(F.col("x.parse_ok"), "OK").otherwise("BAD").alias("status"),
             F.when(F.col("x.parse_ok"), F.col("x.includes")).alias("includes"),
-        ).checkpoint()
+        )
+        step = cut_lineage(step)
         level = step.select("repo_id", "path", "depth", "status")
         reached = level if reached is None else reached.unionByName(level)
-        reached = reached.checkpoint()
+        reached = cut_lineage(reached)
         targets = (
             step.select("repo_id", "depth", F.explode("includes").alias("inc"))
             .select("repo_id", normalize_path("inc").alias("path"), (F.col("depth") + 1).alias("depth"))
             .groupBy("repo_id", "path")
             .agg(F.min("depth").alias("depth"))
         )
-        frontier = targets.join(reached.select("repo_id", "path"), ["repo_id", "path"], "left_anti").checkpoint()
+        frontier = cut_lineage(targets.join(reached.select("repo_id", "path"), ["repo_id", "path"], "left_anti"))
         if frontier.isEmpty():
             return reached
     raise RuntimeError(f"include closure did not converge in {max_rounds} rounds")

@@ -159,9 +159,12 @@ def lint_inputs(tree: DataFrame, input_dir: str = INPUT_DIR) -> DataFrame:
 def scanned(scripts: DataFrame) -> DataFrame:
     """``repo_id, path, forward, s`` with the scan result of every script."""
     stem = F.regexp_replace(file_name("path"), r"(?i)\.sql$", "")
+    # The exchange right after the scan is shared by every later use of the
+    # result (Spark reuses identical exchanges), so each script is scanned
+    # once; it also co-locates a repo's scripts for the primary-key join.
     return scripts.select(
         "repo_id", "path", (~stem.endswith("_RB")).alias("forward"), _scan("content").alias("s")
-    )
+    ).repartition("repo_id")
 
 
 def lint(scans: DataFrame) -> DataFrame:

@@ -102,7 +102,9 @@ def incremental_fleet_audit(spark: SparkSession, folder: str) -> DataFrame:
     A verdict depends only on the repository's own rows, so both inputs are
     cut to the changed repositories before the audit runs.
     """
-    changed = changed_repos(spark, folder)
+    # The changed set is used by both semi-joins and by every check below;
+    # keeping it avoids fingerprinting the trees once per use.
+    changed = changed_repos(spark, folder).persist()
     repos = read_table(spark, folder, "repos").join(changed, "repo_id", "left_semi")
     files = read_table(spark, folder, "repo_files").join(changed, "repo_id", "left_semi")
     return audit(repos, files)

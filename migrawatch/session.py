@@ -61,3 +61,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The configured shared checkpoint folder, or None when none is set."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = jdir.get() if jdir.isDefined() else None
+    return root or None
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder when one is configured.
+
+    Iterative jobs call this once per round so that plans stay small. Without
+    a configured folder the plan is kept as it is: correct, only longer.
+    """
+    root = checkpoint_dir(df.sparkSession)
+    if root is None:
+        return df
+    df.sparkSession.sparkContext.setCheckpointDir(root)
+    return df.checkpoint()
