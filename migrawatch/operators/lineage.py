@@ -163,7 +163,9 @@ def nearest_candidates(repo_ids: DataFrame, commits: DataFrame, refs: DataFrame,
     candidates sharing no ancestor with HEAD are skipped, ties go to the
     earlier name.
     """
-    refs = refs.dropDuplicates(["repo_id", "ref"])
+    # Only the asked-for repositories' history is compressed.
+    refs = refs.join(repo_ids, "repo_id", "left_semi").dropDuplicates(["repo_id", "ref"])
+    commits = commits.join(repo_ids, "repo_id", "left_semi")
     names = F.array(*[F.lit(c) for c in candidates])
     remote = refs.where(F.col("ref").startswith("origin/")).select(
         "repo_id", F.expr("substring(ref, 8)").alias("name"), F.col("sha").alias("remote_sha")
