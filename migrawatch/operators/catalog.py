@@ -152,3 +152,52 @@ def required_roles(tree: DataFrame) -> DataFrame:
         .groupBy("repo_id", "role")
         .agg(F.max("kind").alias("kind"))
     )
+
+
+_LIST = rf"[{_W}]+(?:{_SP}*,{_SP}*[{_W}]+)*"
+# A statement that only grants roles to roles: GRANT list TO [GROUP] list.
+ROLE_GRANT_PATTERN = rf"(?is)^GRANT{_SP}+({_LIST}){_SP}+TO{_SP}+(?:GROUP{_SP}+)?({_LIST})$"
+
+
+def role_grants(tree: DataFrame) -> DataFrame:
+    """``(repo_id, member, role)`` for every role-to-role grant statement."""
+    stmts = sql_scripts(tree).dropDuplicates(["repo_id", "path"]).select(
+        "repo_id", F.explode(F.split("content", ";")).alias("stmt")
+    ).select("repo_id", F.regexp_replace("stmt", rf"^{_SP}+|{_SP}+$", "").alias("stmt"))
+    grants = stmts.where(F.col("stmt").rlike(ROLE_GRANT_PATTERN)).select(
+        "repo_id",
+        F.split(F.regexp_extract("stmt", ROLE_GRANT_PATTERN, 1), rf"{_SP}*,{_SP}*").alias("roles"),
+        F.split(F.regexp_extract("stmt", ROLE_GRANT_PATTERN, 2), rf"{_SP}*,{_SP}*").alias("members"),
+    )
+    return (
+        grants.select("repo_id", F.explode("members").alias("member"), "roles")
+        .select("repo_id", "member", F.explode("roles").alias("role"))
+        .distinct()
+    )
+
+
+def role_closure(grants: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """Transitive role membership with the least number of grants on a path.
+
+    Breadth-first over the grant edges: round ``h`` adds the pairs first
+    reached with ``h`` grants. Each round's result is checkpointed to the
+    shared checkpoint folder when one is configured.
+    """
+    from migrawatch.session import cut_lineage
+
+    edges = grants.select("repo_id", F.col("member").alias("via"), F.col("role").alias("next"))
+    reached = cut_lineage(grants.select("repo_id", "member", "role", F.lit(1).alias("hops")))
+    frontier = reached
+    for _ in range(max_rounds):
+        step = (
+            frontier.join(edges, (frontier.repo_id == edges.repo_id) & (frontier.role == edges.via))
+            .select(frontier.repo_id, "member", F.col("next").alias("role"), (F.col("hops") + 1).alias("hops"))
+            .join(reached.select("repo_id", "member", "role"), ["repo_id", "member", "role"], "left_anti")
+            .groupBy("repo_id", "member", "role")
+            .agg(F.min("hops").alias("hops"))
+        )
+        frontier = cut_lineage(step)
+        if frontier.isEmpty():
+            return reached
+        reached = cut_lineage(reached.unionByName(frontier))
+    raise RuntimeError(f"role closure did not converge in {max_rounds} rounds")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migrawatch.operators import build, catalog, changelog, config, fingerprints, layout, naming
+from migrawatch.operators import build, catalog, changelog, config, fingerprints, layout, naming, similarity
 from migrawatch.sources import changelogs
 from migrawatch.sources.tables import read_table
 
@@ -187,3 +187,15 @@ def write_file_table(spark: SparkSession, folder: str, out_dir: str) -> DataFram
     table = ingest_repo_trees(spark, folder)
     table.write.mode("overwrite").partitionBy("origin").parquet(os.path.join(out_dir, "files"))
     return spark.read.parquet(os.path.join(out_dir, "files"))
+
+
+def role_grant_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """Transitive role membership from the role-to-role grants of each repository."""
+    return catalog.role_closure(catalog.role_grants(_tree(spark, folder))).select(
+        "repo_id", "member", "role", F.col("hops").cast("int")
+    )
+
+
+def near_duplicate_scripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of distinct but nearly identical SQL scripts across the fleet."""
+    return similarity.near_duplicates(_tree(spark, folder))
