@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from migrawatch.functions.text import scrub
 from migrawatch.operators import quantiles
 from migrawatch.operators import runs as R
 from migrawatch.sources.tables import read_table
@@ -166,3 +167,67 @@ def write_run_report_files(spark: SparkSession, folder: str, out_dir: str) -> Da
         os.path.join(out_dir, "run_reports")
     )
     return docs
+
+
+def execution_log_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """One text log per run: a numbered summary table, then each step's scrubbed trace."""
+    rows = R.execution_log_rows(_t(spark, folder, "runs"), _steps(spark, folder))
+    line = F.format_string(
+        "%3d  %-20s %-8s %8s%s", F.col("number"), F.col("name"), F.col("label"),
+        F.coalesce(F.col("duration_label"), F.lit("-")),
+        F.when(F.col("error").isNotNull(), F.concat(F.lit("  "), F.col("error"))).otherwise(F.lit("")),
+    )
+    trace = scrub("trace", "secrets")
+    per_step = rows.select(
+        "run_id",
+        F.struct(
+            F.col("seq"), line.alias("line"),
+            F.when(trace.isNotNull() & (trace != ""), F.concat(F.lit("--- "), F.col("name"), F.lit(" ---\n"), trace))
+            .alias("trace"),
+        ).alias("s"),
+    )
+    return per_step.groupBy("run_id").agg(F.array_sort(F.collect_list("s")).alias("steps")).select(
+        "run_id",
+        F.concat(
+            F.lit("#    step                 status   duration\n"),
+            F.array_join(F.transform("steps", lambda x: x["line"]), "\n"),
+            F.lit("\n\n"),
+            F.array_join(F.transform("steps", lambda x: x["trace"]), "\n"),
+        ).alias("log"),
+    )
+
+
+def write_execution_logs(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Store every run's execution log as ``(run_id, log)`` rows; reruns replace them."""
+    logs = execution_log_texts(spark, folder)
+    logs.write.mode("overwrite").parquet(os.path.join(out_dir, "execution_logs"))
+    return spark.read.parquet(os.path.join(out_dir, "execution_logs"))
+
+
+def _latest_version(root: str) -> int | None:
+    if not os.path.isdir(root):
+        return None
+    versions = [int(d.split("=", 1)[1]) for d in os.listdir(root) if d.startswith("version=")]
+    return max(versions) if versions else None
+
+
+def merge_latest_verdicts(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Merge the latest run per repository into a versioned table keyed by ``repo_id``.
+
+    A stored row is replaced only by a newer run (greater start, then run
+    id); each merge writes a new ``version=N`` folder and leaves earlier
+    ones intact.
+    """
+    fresh = repo_latest_verdict(spark, folder)
+    root = os.path.join(store, "latest_verdicts")
+    last = _latest_version(root)
+    nxt = 0 if last is None else last + 1
+    merged = fresh
+    if last is not None:
+        previous = spark.read.parquet(os.path.join(root, f"version={last}")).select(*fresh.columns)
+        both = previous.unionByName(fresh)
+        merged = both.groupBy("repo_id").agg(
+            F.max_by(F.struct(*[c for c in fresh.columns if c != "repo_id"]), F.struct("started_at", "run_id")).alias("r")
+        ).select("repo_id", *[F.col(f"r.{c}").alias(c) for c in fresh.columns if c != "repo_id"])
+    merged.write.mode("overwrite").parquet(os.path.join(root, f"version={nxt}"))
+    return spark.read.parquet(os.path.join(root, f"version={nxt}"))

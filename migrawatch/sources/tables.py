@@ -126,5 +126,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one fleet table from ``folder`` with its declared schema."""
+    """Read one fleet table from ``folder`` with its declared schema.
+
+    All dates, hours and formatted timestamps of the library are UTC, so
+    the session's time zone is pinned to UTC here.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
