@@ -6,10 +6,11 @@ content``) or a tree derived from it (``repo_id, path, content``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from migrawatch.functions.paths import is_sql, walk_key
+from migrawatch.operators.sequences import rank_by_sort
 
 # Word characters are spelled out as ASCII so that accented letters never
 # count as word characters, whatever the JVM's regex defaults.
@@ -56,9 +57,10 @@ def sql_scripts(tree: DataFrame) -> DataFrame:
 def scan_scripts(repo_files: DataFrame) -> DataFrame:
     """Every SQL file of every tree with its 1-based directory-walk rank.
 
-    Repeated rows collapse; rows with null content are kept. The rank is
-    computed on a narrow ``(repo_id, path)`` projection and the content is
-    joined back, so the window's sort never carries file bodies.
+    Repeated rows collapse; rows with null content are kept. The rank comes
+    from a global sort of the narrow ``(repo_id, path)`` projection, so a
+    repository with a large share of all files is spread over many tasks,
+    and the content is joined back afterwards.
     """
     files = (
         tree_of(repo_files)
@@ -66,10 +68,7 @@ def scan_scripts(repo_files: DataFrame) -> DataFrame:
         .dropDuplicates(["repo_id", "path"])
     )
     keys = files.select("repo_id", "path")
-    ranked = keys.withColumn(
-        "walk_rank",
-        F.row_number().over(Window.partitionBy("repo_id").orderBy(walk_key("path"))),
-    )
+    ranked = rank_by_sort(keys, ["repo_id"], [walk_key("path")], "walk_rank")
     content = F.col("content")
     n_newlines = F.length(content) - F.length(F.replace(content, F.lit("\n"), F.lit("")))
     n_lines = (

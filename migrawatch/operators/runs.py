@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from migrawatch.functions.text import REDACTED, count_occurrences, redact_credentials, scrub, trim_ws
+from migrawatch.functions.text import count_occurrences, redact_credentials, scrub, trim_ws
 from migrawatch.operators.sequences import last_before
 
 STEP_COLUMNS = ["run_id", "seq", "name", "status", "duration_ms", "error", "trace"]

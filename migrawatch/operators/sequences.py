@@ -121,3 +121,31 @@ def next_value(
     neg = "__neg_order"
     flipped = df.withColumn(neg, -F.col(order))
     return last_before(flipped, keys, neg, value, out, bucket_width).drop(neg)
+
+
+def rank_by_sort(df: DataFrame, keys: list[str], order: list, out: str) -> DataFrame:
+    """Add ``out``: the 1-based position of each row in its key by ``order``.
+
+    Unlike a window per key, this sorts globally: range partitioning splits
+    a huge key over many tasks. Each sorted partition numbers its rows; the
+    rows a key has in earlier partitions (one count per partition and key)
+    give the offset. ``order`` must be a total order within a key.
+    """
+    sorted_ = df.orderBy(*[F.col(k) for k in keys], *order).select(
+        "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")
+    )
+    counts = sorted_.groupBy(*keys, "__pid").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first")
+    )
+    offsets = counts.withColumn(
+        "__before",
+        F.coalesce(
+            F.sum("__n").over(Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).drop("__n")
+    return (
+        sorted_.join(offsets, [*keys, "__pid"])
+        .withColumn(out, (F.col("__mid") - F.col("__first") + F.col("__before") + 1).cast("int"))
+        .drop("__pid", "__mid", "__first", "__before")
+    )

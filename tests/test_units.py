@@ -214,3 +214,25 @@ def test_pairing_and_overlay(spark):
         (1, "src/main/resources/SQLInput/new/N0005_TA_V.sql"): "pending",
         (2, "src/main/resources/SQLInput/N0001_TA_K.sql"): "tree",
     }
+
+
+def test_rank_by_sort_spans_partitions(spark):
+    from pyspark.sql import Window
+
+    from migrawatch.operators.sequences import rank_by_sort
+
+    rows = [(1, f"d{i % 7}/f{i:04d}.sql") for i in range(2000)] + [(2, "a.sql"), (2, "a/x.sql"), (3, "z.sql")]
+    df = spark.createDataFrame(rows, "repo_id long, path string")
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = {(r.repo_id, r.path): r.rk for r in rank_by_sort(df, ["repo_id"], [walk_key("path")], "rk").collect()}
+        spread = rank_by_sort(df, ["repo_id"], [walk_key("path")], "rk").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    want = {
+        (r.repo_id, r.path): r.rk
+        for r in df.withColumn("rk", F.row_number().over(Window.partitionBy("repo_id").orderBy(walk_key("path")))).collect()
+    }
+    assert got == want
+    assert spread > 1
