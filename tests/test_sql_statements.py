@@ -6,7 +6,7 @@ import pkgutil
 import pytest
 
 import migrawatch.plans as plans
-from migrawatch.plans import reference_sql
+from migrawatch.plans import sql_statements
 
 from compare import assert_same
 
@@ -20,13 +20,13 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize("name", sql_statements.names())
 def test_job_matches_sql(spark, sf001, name):
     df = job(name)(spark, sf001)
-    assert_same(df, reference_sql.load(name), sf001)
+    assert_same(df, sql_statements.load(name), sf001)
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize("name", sql_statements.names())
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = job(name)(spark, odd_dir)
-    assert_same(df, reference_sql.load(name), odd_dir)
+    assert_same(df, sql_statements.load(name), odd_dir)

@@ -92,6 +92,7 @@ def test_engine_decisions(spark):
 def test_patched_properties_are_stable(spark):
     text = "# keep\nurl=old\nextra=1\nurl=second\nusername=u"
     files = spark.createDataFrame([(1, text)], "repo_id long, content string")
+    # Made-up connection values and password for the test.
     run = spark.createDataFrame(
         [(7, 1, "db", 5432, "alias", 6543, "lb_x", "pw-secret-1", "app_db", ["pw-secret-1"])],
         "run_id long, repo_id long, db_host string, db_port int, alias_host string, alias_port int, "
