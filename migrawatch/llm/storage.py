@@ -1,0 +1,33 @@
+"""Where the operators of this package keep intermediate tables."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def use_checkpoint_folder(spark: SparkSession) -> None:
+    """Point checkpoints at the folder that ``spark.checkpoint.dir`` names.
+
+    A session that runs in one process may leave the setting out and then gets
+    a fresh temporary folder. On a cluster the setting is required, because
+    executors do not share local folders.
+    """
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        if not context._jsc.sc().getCheckpointDir().isDefined():
+            context.setCheckpointDir(named)
+        return
+    if context._jsc.sc().getCheckpointDir().isDefined():
+        return
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+
+
+def keep(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and read it back from the shared checkpoint folder."""
+    use_checkpoint_folder(frame.sparkSession)
+    return frame.checkpoint()
