@@ -103,6 +103,12 @@ def pieces(
             row = end
 
 
+def column_pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[Texts]:
+    """The texts of an Arrow string column in pieces of bounded size."""
+    for _, texts in pieces([pa.record_batch([column], ["text"])], limit=limit):
+        yield texts
+
+
 def find_words(texts: Texts, separators: np.ndarray = WHITE_SPACE) -> Words:
     """All maximal runs of bytes outside ``separators``, within each text."""
     data, offsets = texts
@@ -175,5 +181,9 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-def column(values, kind: pa.DataType) -> pa.Array:
-    return pa.array(values, type=kind)
+def find_sorted(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of ``values`` in the sorted ``table``, and which of them are there."""
+    if not len(table):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return at, table[at] == values

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from migrawatch.llm import arrays
@@ -101,56 +101,68 @@ def benchmark_parts(benchmark: DataFrame, size: int, limit: int = AUTOMATON_BYTE
         yield {window: tuple(items) for window, items in part.items()}
 
 
+def contamination(
+    benchmark: DataFrame, text: Column, window_words: int = WINDOW_WORDS, limit: int = AUTOMATON_BYTES
+) -> Column:
+    """What a text column shares with the benchmark.
+
+    The result is a struct of ``n_words``, ``ranges`` (hit words as start and
+    end positions, end exclusive), ``spans`` (the same in characters of the
+    original text) and ``items`` (sorted ``item_id`` strings).
+
+    A benchmark that exceeds ``limit`` bytes of windows is looked for in several
+    parts, each with its own automaton.
+    """
+    context = benchmark.sparkSession.sparkContext
+    automata = [context.broadcast(part) for part in benchmark_parts(benchmark, window_words, limit)]
+    pairs = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    kind = "array<struct<start:int,end:int>>"
+
+    def search(raw: list[bytes]) -> list[tuple[int, list[tuple[int, int]], set]]:
+        total = [(len(normal_words(text)), [], set()) for text in raw] if len(automata) != 1 else None
+        for part in automata:
+            automaton = build_automaton(part.value)
+            new = [matches(text, automaton) for text in raw]
+            if total is None:
+                return new
+            total = [(n, merge_ranges(a + b), x | y) for (n, a, x), (_, b, y) in zip(total, new)]
+        return total
+
+    @F.arrow_udf(f"n_words long, ranges {kind}, spans {kind}, items array<string>")
+    def find(column: pa.Array) -> pa.Array:
+        raw = arrays.texts_of(column).raw()
+        found = search(raw)
+        spans = [character_spans(text, hit) for text, (_, hit, _) in zip(raw, found)]
+        record = lambda ranges: [{"start": a, "end": b} for a, b in ranges]
+        return pa.StructArray.from_arrays(
+            [
+                pa.array([n for n, _, _ in found], pa.int64()),
+                pa.array([record(hit) for _, hit, _ in found], pairs),
+                pa.array([record(x) for x in spans], pairs),
+                pa.array([sorted(items) for _, _, items in found], pa.list_(pa.string())),
+            ],
+            ["n_words", "ranges", "spans", "items"],
+        )
+
+    return find(text.cast("string"))
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, limit: int = AUTOMATON_BYTES
 ) -> DataFrame:
-    """Which words of each document lie in a window that a benchmark item holds.
-
-    Returns ``doc_id``, ``n_words``, ``ranges`` (hit words as start and end
-    positions, end exclusive), ``spans`` (the same in characters of the original
-    text) and ``items`` (sorted ``item_id`` strings). Null and empty texts have
-    no words and no hits; items without words or without an id never match;
-    repeated rows are repeated in the result; other columns are ignored.
+    """``doc_id`` and the fields of :func:`contamination` for every document.
 
-    A benchmark that exceeds ``limit`` bytes of windows is scanned for in
-    several parts, each with its own automaton.
+    Null and empty texts have no words and no hits; items without words or
+    without an id never match; repeated rows are repeated in the result; other
+    columns are ignored.
     """
-    kind = "array<struct<start:int,end:int>>"
-    schema = f"doc_id long, n_words long, ranges {kind}, spans {kind}, items array<string>"
-    pairs = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    context = docs.sparkSession.sparkContext
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    found = contamination(benchmark, docs["text"], window_words, limit).alias("found")
+    return docs.select("doc_id", found).select("doc_id", "found.*")
 
-    automata = [context.broadcast(part) for part in benchmark_parts(benchmark, window_words, limit)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        only = None
-        for rows, texts in arrays.pieces(batches):
-            raw = texts.raw()
-            total = [(len(normal_words(text)), [], set()) for text in raw] if not automata else None
-            for part in automata:
-                automaton = build_automaton(part.value) if only is None else only
-                if len(automata) == 1:
-                    only = automaton
-                new = [matches(text, automaton) for text in raw]
-                if total is None:
-                    total = new
-                else:
-                    total = [(n, merge_ranges(a + b), x | y) for (n, a, x), (_, b, y) in zip(total, new)]
-            spans = [character_spans(text, hit) for text, (_, hit, _) in zip(raw, total)]
-            record = lambda ranges: [{"start": a, "end": b} for a, b in ranges]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("doc_id"),
-                    pa.array([n for n, _, _ in total], pa.int64()),
-                    pa.array([record(hit) for _, hit, _ in total], pairs),
-                    pa.array([record(x) for x in spans], pairs),
-                    pa.array([sorted(items) for _, _, items in total], pa.list_(pa.string())),
-                ],
-                ["doc_id", "n_words", "ranges", "spans", "items"],
-            )
-
-    return source.mapInArrow(run, schema)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """The documents that hold no window of the benchmark, with all their columns."""
+    return docs.where(F.size(contamination(benchmark, docs["text"], window_words)["ranges"]) == 0)
 
 
 def merge_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:

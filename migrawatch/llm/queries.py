@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migrawatch.llm import contamination, lines, packing, simhash
+from migrawatch.llm import toxicity as toxicity_model
+from migrawatch.llm.samples import fold
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -46,3 +48,17 @@ def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each document many others share, and a digest of what stays."""
     left = lines.deduplicate_lines(read(spark, folder, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def labels_of(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    return read(spark, folder, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out for tests."""
+    docs = read(spark, folder, "documents")
+    held_out = fold("doc_id", 5) == 0
+    model = toxicity_model.train(docs, labels_of(spark, folder, "toxic").where(~held_out))
+    return toxicity_model.toxicity_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
