@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migrawatch.llm import contamination, lines, packing, simhash
+from migrawatch.llm import contamination, lines, packing, repeats, simhash
 from migrawatch.llm import toxicity as toxicity_model
 from migrawatch.llm.samples import fold
 
@@ -62,3 +62,9 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity_model.toxicity_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier one, and a digest of what stays."""
+    left = repeats.remove_repeats(read(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
