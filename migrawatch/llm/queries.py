@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migrawatch.llm import contamination, lines, packing, repeats, simhash
+from migrawatch.llm import contamination, lines, packing, quality, repeats, simhash
 from migrawatch.llm import toxicity as toxicity_model
 from migrawatch.llm.samples import fold
 
@@ -68,3 +68,13 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of what stays."""
     left = repeats.remove_repeats(read(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a third of the labels is held out for tests."""
+    docs = read(spark, folder, "documents")
+    held_out = fold("doc_id", 3) == 1
+    weights = quality.train(docs, labels_of(spark, folder, "quality").where(~held_out))
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), quality.quality_score(spark, weights, docs["text"]).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
