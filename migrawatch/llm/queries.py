@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migrawatch.llm import contamination, lines, packing, quality, repeats, simhash
+from migrawatch.llm import contamination, language, lines, packing, quality, repeats, simhash
 from migrawatch.llm import toxicity as toxicity_model
 from migrawatch.llm.samples import fold
 
@@ -78,3 +78,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select(
         "doc_id", held_out.alias("held_out"), quality.quality_score(spark, weights, docs["text"]).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of the known languages is held out for tests."""
+    docs = read(spark, folder, "documents")
+    held_out = fold("doc_id", 4) == 2
+    models = language.train(docs.where(~held_out))
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), language.language_of(spark, models, docs["text"]).alias("found")
+    ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.doubtful")
