@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migrawatch.llm import contamination, language, lines, packing, quality, repeats, simhash
+from migrawatch.llm import contamination, language, lines, packing, quality, repeats, rules, simhash
 from migrawatch.llm import toxicity as toxicity_model
 from migrawatch.llm.samples import fold
 
@@ -88,3 +88,11 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select(
         "doc_id", held_out.alias("held_out"), language.language_of(spark, models, docs["text"]).alias("found")
     ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.doubtful")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    judged = rules.apply_rules(read(spark, folder, "documents"), labels_of(spark, folder, "quality"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
