@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migrawatch.llm import contamination, language, lines, packing, quality, repeats, rules, simhash
+from migrawatch.llm import contamination, language, lines, packing, quality, repeats, rules, secrets, simhash
 from migrawatch.llm import toxicity as toxicity_model
 from migrawatch.llm.samples import fold
 
@@ -96,3 +96,17 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts and digest of the plain ones, and spans of all."""
+    joined = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ","
+    )
+    count = lambda kind: F.size(F.filter("plain", lambda s: s.kind == kind)).cast("long")
+    return secrets.scan_documents(read(spark, folder, "documents")).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in secrets.KINDS],
+        F.sha2(joined("plain"), 256).alias("base_sha256"),
+        joined("all").alias("spans"),
+    )
