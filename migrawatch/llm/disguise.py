@@ -38,7 +38,7 @@ _IS_SIGN[np.frombuffer(SIGNS.encode(), np.uint8)] = True
 
 _SIGN, _MARK = f"[{re.escape(SIGNS)}]", f"[a-z{re.escape(SIGNS)}]"
 _SIGNED = re.compile(rf"(?<!{_MARK})(?=[a-z]*+{_SIGN}++[a-z]){_MARK}++")
-_SPACED = re.compile(rf"(?<![^\W_]){_MARK}(?:[ .,_\-]{{1,2}}{_MARK}(?![^\W_])){{2,}}")
+_SPACED = re.compile(rf"(?<![^\W_])(?<!{_MARK}){_MARK}(?:[ .,_\-]{{1,2}}{_MARK}(?![^\W_])){{2,}}")
 _STRETCHED = re.compile(r"(?<![^\W\d_])[^\W\d_]*?([^\W\d_])\1\1[^\W\d_]*+")
 
 
