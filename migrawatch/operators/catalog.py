@@ -175,19 +175,20 @@ def role_grants(tree: DataFrame) -> DataFrame:
     )
 
 
-def role_closure(grants: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def role_closure(grants: DataFrame) -> DataFrame:
     """Transitive role membership with the least number of grants on a path.
 
     Breadth-first over the grant edges: round ``h`` adds the pairs first
-    reached with ``h`` grants. Each round's result is checkpointed to the
-    shared checkpoint folder when one is configured.
+    reached with ``h`` grants. The edges and each round's result are
+    checkpointed to the shared checkpoint folder, so scripts are parsed once.
     """
     from migrawatch.session import cut_lineage
 
+    grants = cut_lineage(grants)
     edges = grants.select("repo_id", F.col("member").alias("via"), F.col("role").alias("next"))
-    reached = cut_lineage(grants.select("repo_id", "member", "role", F.lit(1).alias("hops")))
+    reached = grants.select("repo_id", "member", "role", F.lit(1).alias("hops"))
     frontier = reached
-    for _ in range(max_rounds):
+    while True:
         step = (
             frontier.join(edges, (frontier.repo_id == edges.repo_id) & (frontier.role == edges.via))
             .select(frontier.repo_id, "member", F.col("next").alias("role"), (F.col("hops") + 1).alias("hops"))
@@ -199,4 +200,3 @@ def role_closure(grants: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         if frontier.isEmpty():
             return reached
         reached = cut_lineage(reached.unionByName(frontier))
-    raise RuntimeError(f"role closure did not converge in {max_rounds} rounds")

@@ -19,26 +19,36 @@ def masters(tree: DataFrame, master_dir: str = MASTER_DIR) -> DataFrame:
     )
 
 
+def parsed_files(tree: DataFrame) -> DataFrame:
+    """``repo_id, path, found, x`` of every distinct file: whether it is text, and its parsed form.
+
+    Bodies are parsed where they are read, so that only the short result is
+    shuffled. A text without ``<`` cannot be XML and is not sent to the parser.
+    """
+    text = F.when(F.col("content").contains("<"), F.col("content")).when(F.col("content").isNotNull(), "")
+    return tree.select(
+        "repo_id", "path", F.col("content").isNotNull().alias("found"), parse_changelog(text).alias("x")
+    ).dropDuplicates(["repo_id", "path"])
+
+
 def first_tag(tree: DataFrame, master_dir: str = MASTER_DIR) -> DataFrame:
     """First tag of the master's first include, or the reason there is none.
 
-    Only the master and its first include are parsed: paths are joined
-    first and bodies parsed after.
     """
-    files = tree.select("repo_id", "path", "content").dropDuplicates(["repo_id", "path"])
+    files = parsed_files(tree)
     repos = tree.select("repo_id").distinct()
     m = masters(tree, master_dir)
     master_parsed = m.join(
         files.withColumnRenamed("path", "master"), ["repo_id", "master"], "left"
-    ).select("repo_id", "master", parse_changelog("content").alias("mx"))
+    ).select("repo_id", "master", F.col("x").alias("mx"))
     with_target = master_parsed.withColumn(
         "target", normalize_path(F.try_element_at(F.col("mx.root_includes"), F.lit(1)))
     )
-    included = files.where(F.col("content").isNotNull()).select(
-        "repo_id", F.col("path").alias("target"), F.lit(True).alias("found"), "content"
+    included = files.where("found").select(
+        "repo_id", F.col("path").alias("target"), "found", F.col("x").alias("ix")
     )
     resolved = with_target.join(included, ["repo_id", "target"], "left").select(
-        "repo_id", "master", "mx", "target", "found", parse_changelog("content").alias("ix")
+        "repo_id", "master", "mx", "target", "found", "ix"
     )
     reason = (
         F.when(F.col("master").isNull(), "NO_MASTER")
@@ -79,25 +89,24 @@ def orphan_changelogs(
     return candidates.join(included, ["repo_id", "path"], "left_anti")
 
 
-def include_closure(tree: DataFrame, master_dir: str = MASTER_DIR, max_rounds: int = 10_000) -> DataFrame:
+def include_closure(tree: DataFrame, master_dir: str = MASTER_DIR) -> DataFrame:
     """Every changelog reachable from each master, at its least depth, with status.
 
-    Breadth-first: each round parses only the newly reached files, turns
-    their include elements into targets and keeps targets not seen before.
-    Rounds end when nothing new is reached; each round's frontier is
-    checkpointed to the shared checkpoint folder, when one is configured,
-    to keep plans small.
+    Breadth-first: files are parsed once, then each round turns the include
+    elements of newly reached files into targets and keeps those not seen
+    before, until nothing new is reached. Each round is checkpointed to the
+    shared checkpoint folder to keep plans small.
     """
-    files = tree.select("repo_id", "path", "content").dropDuplicates(["repo_id", "path"])
+    files = cut_lineage(parsed_files(tree))
     frontier = masters(tree, master_dir).select("repo_id", F.col("master").alias("path"), F.lit(0).alias("depth"))
     reached = None
-    for _ in range(max_rounds):
+    while True:
         parsed = frontier.join(files, ["repo_id", "path"], "left").select(
             "repo_id",
             "path",
             "depth",
-            F.col("content").isNotNull().alias("exists"),
-            parse_changelog("content").alias("x"),
+            F.coalesce("found", F.lit(False)).alias("exists"),
+            "x",
         )
         step = parsed.select(
             "repo_id",
@@ -119,4 +128,3 @@ def include_closure(tree: DataFrame, master_dir: str = MASTER_DIR, max_rounds: i
         frontier = cut_lineage(targets.join(reached.select("repo_id", "path"), ["repo_id", "path"], "left_anti"))
         if frontier.isEmpty():
             return reached
-    raise RuntimeError(f"include closure did not converge in {max_rounds} rounds")

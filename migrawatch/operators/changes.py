@@ -241,9 +241,6 @@ def release_summary(classified: DataFrame, key: str) -> DataFrame:
     )
 
 
-MAX_TAGS = 100_000
-
-
 def states_at_tags(
     base: DataFrame, classified: DataFrame, key: str, active_status: str = "ACTIVE"
 ) -> DataFrame:
@@ -260,14 +257,15 @@ def states_at_tags(
         .groupBy("tag")
         .agg(F.max("seq").alias("tag_seq"))
     )
-    bounds = sorted(r["tag_seq"] for r in tags.select("tag_seq").distinct().collect())
-    if len(bounds) > MAX_TAGS:
-        raise ValueError(f"{len(bounds)} release tags exceed the supported {MAX_TAGS}")
-    spark = classified.sparkSession
-    if not bounds:
-        return spark.createDataFrame([], "tag string, tag_seq long, rows long, active long, balance_cents long")
-    bound_arr = F.array(*[F.lit(b).cast("long") for b in bounds])
-    interval = F.size(F.filter(bound_arr, lambda b: b < F.col("seq")))
+    # Tag positions in order, numbered from 0; a change belongs to the interval
+    # that the next tag at or after it closes.
+    intervals = tags.select("tag_seq").distinct().select(
+        "tag_seq", (F.row_number().over(Window.orderBy("tag_seq")) - 1).alias("_k")
+    )
+    marked = classified.join(
+        intervals.select(F.col("tag_seq").alias("seq"), F.col("_k").alias("_closes")), "seq", "left"
+    )
+    dealt = last_before(marked, [], "seq", F.col("_closes"), "_closed")
 
     def contribution(exists: Column, status: Column, balance: Column) -> list[Column]:
         return [
@@ -277,9 +275,8 @@ def states_at_tags(
         ]
 
     per_interval = (
-        classified.where("applied")
-        .withColumn("_k", interval)
-        .where(F.col("_k") < len(bounds))
+        dealt.where("applied")
+        .withColumn("_k", F.coalesce(F.col("_closed") + 1, F.lit(0)))
         .groupBy(key, "_k")
         .agg(F.max_by(F.struct("op", "after"), F.col("seq")).alias("_last"))
     )
@@ -308,7 +305,6 @@ def states_at_tags(
         F.coalesce(F.sum(c), F.lit(0)).alias(n)
         for c, n in zip(contribution(F.lit(True), F.col("status"), F.col("balance_cents")), ["r", "a", "b"])
     ]).first()
-    intervals = spark.createDataFrame([(i, b) for i, b in enumerate(bounds)], "_k int, tag_seq long")
     # One row per tag: the running sum runs over a frame of that size.
     running = Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
 

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from migrawatch.session import cut_lineage
 
 CANDIDATES = ["main", "master", "develop", "integration", "prod", "qa", "uat"]
-MAX_ROUNDS = 64
 
 
 def edges_of(commits: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def segments(commits: DataFrame, refs: DataFrame) -> tuple[DataFrame, DataFrame]
         F.when(F.col("parent").isNotNull(), 1).otherwise(0).cast("long").alias("dist"),
     )
     ptr = cut_lineage(ptr)
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = ptr.alias("a").join(
             ptr.alias("b"), (F.col("a.repo_id") == F.col("b.repo_id")) & (F.col("a.jump") == F.col("b.sha")), "left"
         ).select(
@@ -77,8 +76,6 @@ def segments(commits: DataFrame, refs: DataFrame) -> tuple[DataFrame, DataFrame]
             ptr = nxt.drop("moved")
             break
         ptr = nxt.drop("moved")
-    else:
-        raise RuntimeError("segment compression did not converge")
     members = ptr.select("repo_id", "sha", F.col("jump").alias("seg"), F.col("dist").alias("off"))
     seg_len = members.groupBy("repo_id", "seg").agg((F.max("off") + 1).alias("len"))
     return members, seg_len
@@ -100,7 +97,7 @@ def segment_closure(commits: DataFrame, members: DataFrame, seg_len: DataFrame)
         .agg(F.max("len").alias("longest"))
     )
     closure = cut_lineage(step)
-    for _ in range(MAX_ROUNDS):
+    while True:
         extended = closure.alias("a").join(
             closure.alias("b"), (F.col("a.repo_id") == F.col("b.repo_id")) & (F.col("a.dst") == F.col("b.src"))
         ).select(
@@ -113,7 +110,6 @@ def segment_closure(commits: DataFrame, members: DataFrame, seg_len: DataFrame)
         if not grew.limit(1).count():
             return merged
         closure = merged
-    raise RuntimeError("segment closure did not converge")
 
 
 def tip_measures(tips: DataFrame, members: DataFrame, seg_len: DataFrame, closure: DataFrame) -> DataFrame:

@@ -27,9 +27,10 @@ def classify_step_logs(command_logs: DataFrame) -> DataFrame:
     """Status, error and checkout HEAD line of each container command.
 
     ``run_id, seq, name, status, error, head_line, duration_ms, trace,
-    exit_code``; one row per distinct ``(run_id, seq)``.
+    exit_code``; one row per distinct ``(run_id, seq)``. Outputs are read
+    before repeated rows are dropped, so jobs that need only the outcome never
+    shuffle a trace.
     """
-    logs = command_logs.dropDuplicates(["run_id", "seq"])
     code = F.coalesce(F.col("exit_code"), F.lit(1))
     cancelled = F.coalesce(F.col("cancelled"), F.lit(False))
     failure = F.col("trace").contains("BUILD FAILURE")
@@ -46,10 +47,10 @@ def classify_step_logs(command_logs: DataFrame) -> DataFrame:
     )
     head = F.regexp_extract(F.col("trace"), _HEAD, 1)
     head_line = F.when(head != "", trim_ws(head))
-    return logs.select(
+    return command_logs.select(
         "run_id", "seq", "name", status.alias("status"), error.alias("error"),
         head_line.alias("head_line"), "duration_ms", "trace", "exit_code",
-    )
+    ).dropDuplicates(["run_id", "seq"])
 
 
 def all_steps(run_steps: DataFrame, command_logs: DataFrame) -> DataFrame:
@@ -138,10 +139,10 @@ def _texts_by_source(runs: DataFrame, run_steps: DataFrame, command_logs: DataFr
     steps = run_steps.dropDuplicates(["run_id", "seq"])
     logs = command_logs.dropDuplicates(["run_id", "seq"])
     return (
-        runs.select("run_id", F.lit("repo_url").alias("source"), F.col("repo_url").alias("text"))
-        .unionByName(steps.select("run_id", F.lit("step_error").alias("source"), F.col("error").alias("text")))
-        .unionByName(steps.select("run_id", F.lit("step_trace").alias("source"), F.col("trace").alias("text")))
-        .unionByName(logs.select("run_id", F.lit("command_trace").alias("source"), F.col("trace").alias("text")))
+        runs.select("run_id", F.lit("runs.repo_url").alias("source"), F.col("repo_url").alias("text"))
+        .unionByName(steps.select("run_id", F.lit("run_steps.error").alias("source"), F.col("error").alias("text")))
+        .unionByName(steps.select("run_id", F.lit("run_steps.trace").alias("source"), F.col("trace").alias("text")))
+        .unionByName(logs.select("run_id", F.lit("command_logs.trace").alias("source"), F.col("trace").alias("text")))
     )
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from migrawatch.session import cut_lineage
+
 DEFAULT_BUCKET_WIDTH = 1 << 17
 
 _B = "__bucket"
@@ -130,10 +132,13 @@ def rank_by_sort(df: DataFrame, keys: list[str], order: list, out: str) -> DataF
     a huge key over many tasks. Each sorted partition numbers its rows; the
     rows a key has in earlier partitions (one count per partition and key)
     give the offset. ``order`` must be a total order within a key.
+
+    The numbered rows are used twice and their numbers depend on how they were
+    dealt to partitions, so they are checkpointed first.
     """
-    sorted_ = df.orderBy(*[F.col(k) for k in keys], *order).select(
+    sorted_ = cut_lineage(df.orderBy(*[F.col(k) for k in keys], *order).select(
         "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")
-    )
+    ))
     counts = sorted_.groupBy(*keys, "__pid").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from migrawatch.operators import catalog, changelog, config, fingerprints, layout, lint
 from migrawatch.operators.registry import clean_registry
+from migrawatch.session import complete_versions, cut_lineage
 from migrawatch.sources.tables import SCHEMAS, read_table
 
 CHECK_ORDER = ["pending_inputs", "layout", "engine", "ruleset", "rules", "first_tag"]
@@ -87,16 +88,21 @@ def audit_fleet(spark: SparkSession, folder: str) -> DataFrame:
     return audit(read_table(spark, folder, "repos"), read_table(spark, folder, "repo_files"))
 
 
-def changed_repos(spark: SparkSession, folder: str) -> DataFrame:
-    """Registered repositories whose tree is new or changed since the last snapshot."""
+def changed_repos(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
+    """Registered repositories whose tree is new or changed since the last snapshot.
+
+    ``manifest`` is that snapshot, by default the ``file_manifest`` table.
+    """
+    if manifest is None:
+        manifest = read_table(spark, folder, "file_manifest")
     fp = fingerprints.tree_fingerprints(
-        catalog.tree_of(read_table(spark, folder, "repo_files")), read_table(spark, folder, "file_manifest")
+        catalog.tree_of(read_table(spark, folder, "repo_files")), manifest
     )
     changed = fp.where(F.col("outcome").isin("NEW", "CHANGED")).select("repo_id")
     return read_table(spark, folder, "repos").select("repo_id").join(changed, "repo_id", "left_semi")
 
 
-def incremental_fleet_audit(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_fleet_audit(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
     """Verdicts of the changed repositories only.
 
     A verdict depends only on the repository's own rows, so both inputs are
@@ -104,7 +110,7 @@ def incremental_fleet_audit(spark: SparkSession, folder: str) -> DataFrame:
     """
     # The changed set is used by both semi-joins and by every check below;
     # keeping it avoids fingerprinting the trees once per use.
-    changed = changed_repos(spark, folder).persist()
+    changed = cut_lineage(changed_repos(spark, folder, manifest))
     repos = read_table(spark, folder, "repos").join(changed, "repo_id", "left_semi")
     files = read_table(spark, folder, "repo_files").join(changed, "repo_id", "left_semi")
     return audit(repos, files)
@@ -163,13 +169,6 @@ def provisioning_plan(spark: SparkSession, folder: str) -> DataFrame:
     return provisioning_statements(read_table(spark, folder, "runs"), overlaid)
 
 
-def _latest_version(root: str) -> int | None:
-    if not os.path.isdir(root):
-        return None
-    versions = [int(d.split("=", 1)[1]) for d in os.listdir(root) if d.startswith("version=")]
-    return max(versions) if versions else None
-
-
 def run_audit(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Audit the whole fleet and write the verdict table, replacing any earlier one."""
     verdicts = audit_fleet(spark, folder)
@@ -180,15 +179,19 @@ def run_audit(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
 def run_incremental_audit(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Re-audit changed repositories and merge them into a versioned verdict store.
 
-    The store holds ``verdicts/version=N`` snapshots on a local or mounted
-    file system. A new version is the previous one minus the changed
+    The store holds ``verdicts/version=N`` and ``manifest/version=N``
+    snapshots. A new version is the previous one minus the changed
     repositories plus their new verdicts; the current file listing becomes
-    the next manifest snapshot. Earlier versions are kept untouched, so a
-    stop half-way leaves the last complete version in place.
+    the manifest that the next run compares with. Versions are written once
+    and count only when both writes finished, so a stop half-way leaves the
+    last complete version in place.
     """
-    fresh = incremental_fleet_audit(spark, folder)
     root = os.path.join(store, "verdicts")
-    last = _latest_version(root)
+    manifests = os.path.join(store, "manifest")
+    both = set(complete_versions(spark, root)) & set(complete_versions(spark, manifests))
+    last = max(both, default=None)
+    manifest = None if last is None else spark.read.parquet(os.path.join(manifests, f"version={last}"))
+    fresh = incremental_fleet_audit(spark, folder, manifest)
     nxt = 0 if last is None else last + 1
     if last is None:
         merged = fresh
@@ -200,6 +203,6 @@ def run_incremental_audit(spark: SparkSession, folder: str, store: str) -> DataF
     listing.select(
         "repo_id", "path", F.col("hash").alias("sha256"), F.current_timestamp().alias("taken_at")
     ).select([F.col(f.name).cast(f.dataType) for f in SCHEMAS["file_manifest"].fields]).write.mode("overwrite").parquet(
-        os.path.join(store, "manifest", f"version={nxt}")
+        os.path.join(manifests, f"version={nxt}")
     )
     return spark.read.parquet(os.path.join(root, f"version={nxt}"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from migrawatch.functions.text import scrub
 from migrawatch.operators import quantiles
 from migrawatch.operators import runs as R
+from migrawatch.session import complete_versions
 from migrawatch.sources.tables import read_table
 
 
@@ -162,8 +163,9 @@ def write_run_report_files(spark: SparkSession, folder: str, out_dir: str) -> Da
     overwrite), so a rerun replaces a day's folder and leaves others alone.
     """
     docs = write_run_reports(spark, folder)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    docs.select("date", F.col("document").alias("value")).write.mode("overwrite").partitionBy("date").text(
+    docs.select("date", F.col("document").alias("value")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("date").text(
         os.path.join(out_dir, "run_reports")
     )
     return docs
@@ -204,13 +206,6 @@ def write_execution_logs(spark: SparkSession, folder: str, out_dir: str) -> Data
     return spark.read.parquet(os.path.join(out_dir, "execution_logs"))
 
 
-def _latest_version(root: str) -> int | None:
-    if not os.path.isdir(root):
-        return None
-    versions = [int(d.split("=", 1)[1]) for d in os.listdir(root) if d.startswith("version=")]
-    return max(versions) if versions else None
-
-
 def merge_latest_verdicts(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Merge the latest run per repository into a versioned table keyed by ``repo_id``.
 
@@ -220,7 +215,7 @@ def merge_latest_verdicts(spark: SparkSession, folder: str, store: str) -> DataF
     """
     fresh = repo_latest_verdict(spark, folder)
     root = os.path.join(store, "latest_verdicts")
-    last = _latest_version(root)
+    last = max(complete_versions(spark, root), default=None)
     nxt = 0 if last is None else last + 1
     merged = fresh
     if last is not None:

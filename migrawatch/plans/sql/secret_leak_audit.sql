@@ -5,10 +5,10 @@ WITH s AS (
 steps AS (SELECT DISTINCT ON (run_id, seq) run_id, error, trace FROM run_steps),
 logs AS (SELECT DISTINCT ON (run_id, seq) run_id, trace FROM command_logs),
 texts AS (
-    SELECT run_id, 'repo_url' AS source, repo_url AS text FROM runs
-    UNION ALL SELECT run_id, 'step_error', error FROM steps
-    UNION ALL SELECT run_id, 'step_trace', trace FROM steps
-    UNION ALL SELECT run_id, 'command_trace', trace FROM logs
+    SELECT run_id, 'runs.repo_url' AS source, repo_url AS text FROM runs
+    UNION ALL SELECT run_id, 'run_steps.error', error FROM steps
+    UNION ALL SELECT run_id, 'run_steps.trace', trace FROM steps
+    UNION ALL SELECT run_id, 'command_logs.trace', trace FROM logs
 ),
 c AS (
     SELECT s.run_id, CAST(s.ord AS INTEGER) AS ord, t.source,

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
-import uuid
+import tempfile
+import zipfile
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # broadcast of small shuffle sides, partition coalescing and skew-join splits).
@@ -26,6 +27,7 @@ def build_session(
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create or reuse a session with the library's required settings."""
+    running = SparkSession.getActiveSession() is not None
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -37,50 +39,63 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if not running:
+        ship_package(spark)
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, wherever they run.
 
-    Iterative jobs cut their lineage there. The setting is read from the
-    session; a job never invents a machine-local folder on its own.
+    Functions that run on workers are found by their module name, which only
+    works by itself when every worker starts in the folder of the package.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared "
-            "checkpoint folder"
-        )
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder name under the checkpoint root for one run."""
-    return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
-
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The configured shared checkpoint folder, or None when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    return root or None
-
-
-def cut_lineage(df):
-    """Checkpoint ``df`` to the shared checkpoint folder when one is configured.
-
-    Iterative jobs call this once per round so that plans stay small. Without
-    a configured folder the plan is kept as it is: correct, only longer.
+    folder = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="package-")) / f"{folder.name}.zip"
+    with zipfile.ZipFile(archive, "w") as files:
+        for path in sorted(folder.rglob("*")):
+            if path.suffix in (".py", ".sql"):
+                files.write(path, path.relative_to(folder.parent))
+    spark.sparkContext.addPyFile(str(archive))
+
+
+def use_checkpoint_folder(spark: SparkSession) -> None:
+    """Point checkpoints at the folder that ``spark.checkpoint.dir`` names.
+
+    A session that runs in one process may leave the setting out and then gets
+    a fresh temporary folder. On a cluster the setting is required, because
+    executors do not share local folders.
+    """
+    context = spark.sparkContext
+    if context._jsc.sc().getCheckpointDir().isDefined():
+        return
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        named = tempfile.mkdtemp(prefix="checkpoints-")
+    context.setCheckpointDir(named)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back from the shared checkpoint folder.
+
+    Iterative jobs call this once per round so that plans stay small, and jobs
+    whose rows depend on how they were dealt to partitions call it to fix them.
     """
-    root = checkpoint_dir(df.sparkSession)
-    if root is None:
-        return df
-    df.sparkSession.sparkContext.setCheckpointDir(root)
+    use_checkpoint_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the ``version=N`` folders under ``root`` whose write finished, in order.
+
+    ``root`` may be in any store that Spark can write to.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(path)]
+    done = lambda name: files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS"))
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and done(n))

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from migrawatch.operators import lint
-from migrawatch.sources.reports import parse_report
+from migrawatch.sources.reports import parse_report, parsed_reports
 
 BAD_TABLE = """CREATE TABLE bad_table (
     id integer,
@@ -85,12 +85,28 @@ def test_files_without_checks_are_info_and_repo_passes(spark):
         ("", False),
         ('{"fileReport": [{"violations": [{"line": 3.5}]}]}', False),
         ('{"GLOBALSUMMARY": {"STATUS": "INFO"}}', True),
+        ("[]", False),
+        ('{"globalSummary": {"status": "\\ud800"}}', True),
+        ('{"globalSummary": {"score": 1' + "0" * 400 + "}}", False),
+        ('{"globalSummary": {"score": "high", "Score": 1}}', False),
     ],
 )
 def test_report_readability(text, readable):
     assert parse_report(text)["readable"] is readable
 
 
+def test_odd_reports_do_not_stop_the_job(spark):
+    texts = ['{"globalSummary": {"status": "\\ud800"}}', '{"globalSummary": {"score": 1' + "0" * 400 + "}}", "[" * 9999]
+    rows = spark.createDataFrame([(i, 1, t) for i, t in enumerate(texts)], "run_id long, repo_id long, content string")
+    found = {r.run_id: r.r.readable for r in parsed_reports(rows).collect()}
+    assert found == {0: True, 1: False, 2: False}
+
+
+def test_null_severity_counts_are_zero():
+    text = '{"globalSummary": {"summaryMetrics": {"violationsBySeverity": {"major": null, "info": 2}}}}'
+    assert parse_report(text)["by_severity"] == {"major": 0, "info": 2}
+
+
 def test_report_keys_match_in_any_case_last_wins():
     doc = parse_report('{"globalSummary": {"status": "PASS", "Status": "FAIL"}}')
     assert doc["status"] == "FAIL"
