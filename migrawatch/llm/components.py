@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from migrawatch.llm.storage import keep
+from migrawatch.session import cut_lineage as keep
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

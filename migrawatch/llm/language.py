@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from migrawatch.llm import arrays
 from migrawatch.llm.samples import labelled_texts
-from migrawatch.llm.storage import keep
+from migrawatch.session import cut_lineage as keep
 
 ORDER = 4
 # N-grams held in memory; beyond it the rarest leave their share to shorter ones.

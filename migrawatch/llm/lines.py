@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from migrawatch.llm import arrays
 from migrawatch.llm.cuckoo import CuckooFilter
-from migrawatch.llm.storage import keep
+from migrawatch.session import cut_lineage as keep
 
 MIN_DOCUMENTS = 10
 SHARDS = 64

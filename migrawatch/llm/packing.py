@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from migrawatch.llm import arrays
-from migrawatch.llm.storage import keep
+from migrawatch.session import cut_lineage as keep
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0

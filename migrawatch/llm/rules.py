@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from migrawatch.llm import arrays
-from migrawatch.llm.storage import keep
+from migrawatch.session import cut_lineage as keep
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from migrawatch.llm import arrays
 from migrawatch.llm.components import connected_components
-from migrawatch.llm.storage import keep
+from migrawatch.session import cut_lineage as keep
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
