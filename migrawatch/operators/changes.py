@@ -318,3 +318,21 @@ def states_at_tags(
         total(base_totals["b"], "d_balance").alias("balance_cents"),
     )
     return tags.join(totals, "tag_seq").select("tag", "tag_seq", "rows", "active", "balance_cents")
+
+
+def hot_keys(classified: DataFrame, key: str, top: int = 20) -> DataFrame:
+    """The ``top`` keys with the most changes of each release, with their conflict share.
+
+    Untagged changes form one more group with a null tag. Ties go to the
+    smaller key.
+    """
+    per_key = classified.groupBy("tag", key).agg(
+        F.count("*").alias("changes"),
+        F.count_if(F.col("op") == "UPDATE").alias("updates"),
+        F.count_if("conflict").alias("conflicts"),
+    )
+    # Spark cuts each partition to its first ranks before the shuffle.
+    rank = F.row_number().over(Window.partitionBy("tag").orderBy(F.desc("changes"), key))
+    return per_key.select("tag", rank.alias("rank"), key, "changes", "updates", "conflicts").where(
+        F.col("rank") <= top
+    ).withColumn("conflict_share", F.col("conflicts") / F.col("changes"))

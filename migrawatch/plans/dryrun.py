@@ -72,6 +72,12 @@ def release_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ch.release_summary(classified, KEY)
 
 
+def change_log_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts that each release changes most, to catch runaway updates before a dry run."""
+    _, classified = _inputs(spark, folder)
+    return ch.hot_keys(classified, KEY)
+
+
 def row_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """One row per applied change with its version and balances around it."""
     _, classified = _inputs(spark, folder)

@@ -3,9 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from migrawatch.operators import lint
-from migrawatch.sources.reports import parse_report, parsed_reports
+from migrawatch.operators.changes import hot_keys
+from migrawatch.sources.reports import parse_report, parsed_reports, weekly_trend
 
 BAD_TABLE = """CREATE TABLE bad_table (
     id integer,
@@ -116,3 +118,26 @@ def test_score_text_rounds_like_the_report_writer():
     assert parse_report(json.dumps({"globalSummary": {"score": 0.35}}))["score_text"] == "0.3"
     assert parse_report(json.dumps({"globalSummary": {"score": 0.25}}))["score_text"] == "0.2"
     assert parse_report("{}")["score_text"] == "0.0"
+
+
+def test_weekly_trend_shows_fixed_rules(spark):
+    report = lambda *ids: json.dumps({"fileReport": [{"violations": [{"ruleId": i} for i in ids]}]})
+    rows = [
+        (1, 7, report("A", "A", "B"), "2026-03-02 00:00:00"), (1, 7, report("A", "A", "B"), "2026-03-02 00:00:00"),
+        (2, 7, report("A"), "2026-03-08 23:59:59"), (3, 7, "{}", "2026-03-16 12:00:00"), (4, 7, "{", "2026-03-25 12:00:00"),
+        (5, 8, report(None), "2026-03-02 12:00:00"),
+    ]
+    frame = spark.createDataFrame(rows, "run_id long, repo_id long, content string, written_at string")
+    found = weekly_trend(frame.withColumn("written_at", F.to_timestamp("written_at"))).collect()
+    assert sorted((r.repo_id, r.rule_id, str(r.week_start), *r[3:]) for r in found) == [
+        (7, "A", "2026-03-02", 2, 3, 1.5, None), (7, "A", "2026-03-16", 1, 0, 0.0, 1.5),
+        (7, "B", "2026-03-02", 2, 1, 0.5, None), (7, "B", "2026-03-16", 1, 0, 0.0, 0.5),
+    ]
+
+
+def test_hot_keys_rank_each_release(spark):
+    rows = [("r1", 5, "UPDATE", True), ("r1", 5, "INSERT", False), ("r1", 3, "UPDATE", False), ("r1", 2, "DELETE", False),
+            (None, 9, "UPDATE", False)]
+    log = spark.createDataFrame(rows, "tag string, account_id long, op string, conflict boolean")
+    found = [tuple(r) for r in hot_keys(log, "account_id", 2).orderBy("tag", "rank").collect()]
+    assert found == [(None, 1, 9, 1, 1, 0, 0.0), ("r1", 1, 5, 2, 1, 1, 0.5), ("r1", 2, 2, 1, 0, 0, 0.0)]
