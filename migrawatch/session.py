@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # broadcast of small shuffle sides, partition coalescing and skew-join splits).
@@ -87,6 +89,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store_step(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back as a table.
+
+    For long loops of joins. A checkpoint carries size estimates and column
+    constraints along, which grow with every round until planning takes longer
+    than the work; a stored table starts afresh with its real size.
+    """
+    use_checkpoint_folder(df.sparkSession)
+    root = df.sparkSession.sparkContext._jsc.sc().getCheckpointDir().get()
+    path = f"{root}/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_round(df: DataFrame, unfinished: Column) -> tuple[DataFrame, bool]:
+    """``store_step`` that also tells whether any stored row is ``unfinished``."""
+    seen = Observation()
+    stored = store_step(df.observe(seen, F.count_if(unfinished).alias("n")))
+    return stored, seen.get.get("n", 0) > 0
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the ``version=N`` folders under ``root`` whose write finished, in order.
 

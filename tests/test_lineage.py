@@ -102,3 +102,17 @@ def test_merges_and_unrelated_roots(spark):
     best = lineage.nearest_candidates(spark.createDataFrame([(1,)], "repo_id long"), commits, refs).collect()
     # main misses m, x, y (3); origin/develop misses m, c, d (3): a tie goes to the earlier name.
     assert [(r.branch, r.distance) for r in best] == [("main", 3)]
+
+
+def test_long_row_of_merged_branches(spark):
+    # Each merge m{i} joins a main commit a{i} and a branch commit b{i}, both on top of m{i-1}.
+    n = 300
+    edges = [("m0", None)]
+    for i in range(1, n + 1):
+        edges += [(f"a{i}", f"m{i - 1}"), (f"b{i}", f"m{i - 1}"), (f"m{i}", f"a{i}"), (f"m{i}", f"b{i}")]
+    commits = spark.createDataFrame([(1, s, p) for s, p in edges], "repo_id long, sha string, parent_sha string")
+    refs = spark.createDataFrame(
+        [(1, "HEAD", f"m{n}"), (1, "main", f"a{n}"), (1, "qa", "b200")], "repo_id long, ref string, sha string"
+    )
+    got = {r.ref: (r.ancestors, r.depth) for r in lineage.ancestry_depth(commits, refs).collect()}
+    assert got == {"HEAD": (3 * n + 1, 2 * n + 1), "main": (3 * n - 1, 2 * n), "qa": (599, 400)}
