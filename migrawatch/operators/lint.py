@@ -12,6 +12,7 @@ aggregates.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from pyspark.sql.functions import pandas_udf
 
 from migrawatch.functions.numeric import ratio_half_even
 from migrawatch.functions.paths import INPUT_DIR, file_name, is_sql
+from migrawatch.session import store_step
 
 # Rule table: id, severity, what it checks.
 RULES = [
@@ -72,20 +74,11 @@ def _has_word(stmt: str, word: str) -> bool:
 def scan_script(text: str) -> dict:
     """CREATE TABLE checks, primary-key tables and mis-cased keywords of one script."""
     masked = mask(text)
-    starts = [0]
-    for i, ch in enumerate(masked):
-        if ch == "\n":
-            starts.append(i + 1)
+    starts = [0, *(m.end() for m in re.finditer("\n", masked))]
 
     def position(offset: int) -> tuple[int, int]:
-        lo, hi = 0, len(starts) - 1
-        while lo < hi:
-            mid = (lo + hi + 1) // 2
-            if starts[mid] <= offset:
-                lo = mid
-            else:
-                hi = mid - 1
-        return lo + 1, offset - starts[lo] + 1
+        line = bisect_right(starts, offset)
+        return line, offset - starts[line - 1] + 1
 
     creates, pk_tables = [], []
     offset = 0
@@ -148,23 +141,27 @@ def _scan(content: pd.Series) -> pd.DataFrame:
 
 
 def lint_inputs(tree: DataFrame, input_dir: str = INPUT_DIR) -> DataFrame:
-    """The scripts the rules consider: input-directory ``.sql`` files with content."""
-    return (
-        tree.where(F.col("path").startswith(input_dir) & is_sql("path") & F.col("content").isNotNull())
-        .select("repo_id", "path", "content")
-        .dropDuplicates(["repo_id", "path"])
-    )
+    """The scripts the rules consider: input-directory ``.sql`` files with content.
+
+    Repeated rows stay; later steps drop them once the contents are gone.
+    """
+    return tree.where(
+        F.col("path").startswith(input_dir) & is_sql("path") & F.col("content").isNotNull()
+    ).select("repo_id", "path", "content")
 
 
 def scanned(scripts: DataFrame) -> DataFrame:
-    """``repo_id, path, forward, s`` with the scan result of every script."""
+    """``repo_id, path, forward, s`` with the scan result of every script that names a table.
+
+    The results are stored, so each script is scanned once however often they
+    are used, and only results move, spread by script rather than repository.
+    """
     stem = F.regexp_replace(file_name("path"), r"(?i)\.sql$", "")
-    # The exchange right after the scan is shared by every later use of the
-    # result (Spark reuses identical exchanges), so each script is scanned
-    # once; it also co-locates a repo's scripts for the primary-key join.
-    return scripts.select(
-        "repo_id", "path", (~stem.endswith("_RB")).alias("forward"), _scan("content").alias("s")
-    ).repartition("repo_id")
+    return store_step(
+        scripts.where(F.col("content").rlike("(?i)table"))
+        .select("repo_id", "path", (~stem.endswith("_RB")).alias("forward"), _scan("content").alias("s"))
+        .dropDuplicates(["repo_id", "path"])
+    )
 
 
 def lint(scans: DataFrame) -> DataFrame:
@@ -223,7 +220,7 @@ def rule_scores(scripts: DataFrame, checks: DataFrame) -> DataFrame:
     One pass aggregates by ``(repo_id, path)``; the repository level is then
     summed from the file level, so checks are shuffled once.
     """
-    files = scripts.select("repo_id", "path")
+    files = scripts.select("repo_id", "path").distinct()
     joined = files.join(checks, ["repo_id", "path"], "left")
     per_file = joined.groupBy("repo_id", "path").agg(*_score_columns())
     per_repo = per_file.groupBy("repo_id").agg(
@@ -296,19 +293,27 @@ def custom_checks(tree: DataFrame, checks: list[FileCheck], builtin: DataFrame |
     Each check yields one row per file it applies to, passed or not, with the
     lint columns and a ``source`` naming where the finding came from.
     """
-    files = tree.where(F.col("content").isNotNull()).select("repo_id", "path", "content").dropDuplicates(
-        ["repo_id", "path"]
-    )
+    # Every check looks at a file where it lies; only the outcomes are deduplicated.
+    outcomes = [
+        F.when(
+            F.lit(True) if chk.applies is None else _resolve(chk.applies),
+            F.struct(
+                F.lit(chk.rule_id).alias("rule_id"), F.lit(chk.severity).alias("severity"),
+                (~F.coalesce(_resolve(chk.violates), F.lit(False))).alias("passed"),
+            ),
+        )
+        for chk in checks
+    ]
     results = None
-    for chk in checks:
-        applies = _resolve(chk.applies)
-        scope = files if applies is None else files.where(applies)
-        rows = scope.select(
-            "repo_id", "path", F.lit(chk.rule_id).alias("rule_id"), F.lit(chk.severity).alias("severity"),
+    if outcomes:
+        files = tree.where(F.col("content").isNotNull()).select("repo_id", "path", F.array(*outcomes).alias("outcomes"))
+        results = files.dropDuplicates(["repo_id", "path"]).select("repo_id", "path", F.explode("outcomes").alias("o")).where(
+            F.col("o").isNotNull()
+        ).select(
+            "repo_id", "path", "o.rule_id", "o.severity",
             F.lit(None).cast("int").alias("line"), F.lit(None).cast("int").alias("col"),
-            (~F.coalesce(_resolve(chk.violates), F.lit(False))).alias("passed"), F.lit("custom").alias("source"),
+            "o.passed", F.lit("custom").alias("source"),
         )
-        results = rows if results is None else results.unionByName(rows)
     if builtin is not None:
         tagged = builtin.withColumn("source", F.lit("builtin"))
         results = tagged if results is None else results.unionByName(tagged)

@@ -56,3 +56,7 @@ def test_reports_parse_only_their_table(spark, sf001):
 def test_history_jobs_read_only_graph_columns(spark, sf001):
     plan = _plan(lineage.commit_ancestry_depth(spark, sf001))
     assert "committed_at" not in "".join(re.findall(r"ReadSchema: struct<([^>]*)>", plan))
+
+
+def test_checks_move_no_file_bodies(spark, sf001):
+    assert "first(content" not in _plan(rules.custom_checks(spark, sf001))
