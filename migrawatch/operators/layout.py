@@ -66,6 +66,10 @@ def overlay(repo_files: DataFrame, input_dir: str = INPUT_DIR) -> DataFrame:
     input directory plus its pending path. Pending non-SQL files are never
     copied. Output: ``repo_id, path, source, content``, one row per path.
     """
+    return _overlaid_rows(repo_files, input_dir).dropDuplicates(["repo_id", "path"])
+
+
+def _overlaid_rows(repo_files: DataFrame, input_dir: str) -> DataFrame:
     pending = pending_sql(repo_files)
     with_pending = pending.select("repo_id").distinct().withColumn("_replace", F.lit(True))
     tree = (
@@ -78,12 +82,16 @@ def overlay(repo_files: DataFrame, input_dir: str = INPUT_DIR) -> DataFrame:
     incoming = pending.select(
         "repo_id", F.concat(F.lit(input_dir), F.col("path")).alias("path"), F.lit("pending").alias("source"), "content"
     )
-    return tree.unionByName(incoming).dropDuplicates(["repo_id", "path"])
+    return tree.unionByName(incoming)
 
 
 def overlaid_tree(repo_files: DataFrame, input_dir: str = INPUT_DIR) -> DataFrame:
-    """The overlaid tree as ``repo_id, path, content``."""
-    return overlay(repo_files, input_dir).select("repo_id", "path", "content")
+    """The overlaid tree as ``repo_id, path, content``.
+
+    Rows that the input repeats stay repeated, so that readers can reduce the
+    contents before anything is shuffled.
+    """
+    return _overlaid_rows(repo_files, input_dir).select("repo_id", "path", "content")
 
 
 def pending_tree_diff(repo_files: DataFrame, input_dir: str = INPUT_DIR) -> DataFrame:
