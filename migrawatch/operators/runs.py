@@ -53,6 +53,31 @@ def classify_step_logs(command_logs: DataFrame) -> DataFrame:
     ).dropDuplicates(["run_id", "seq"])
 
 
+def reconcile_step_records(live: DataFrame, run_steps: DataFrame, command_logs: DataFrame) -> DataFrame:
+    """Compare live step states with recorded results: ``run_id, name, live, recorded, outcome``.
+
+    ``live`` has ``run_id, name, state``. A step fails on record when any of its
+    rows failed or was aborted; cleanup fails unless it passed.
+    """
+    records = run_steps.select("run_id", "name", "status").unionByName(
+        classify_step_logs(command_logs).select("run_id", "name", "status")
+    )
+    bad = F.when(F.col("name") == CLEANUP_STEP, ~F.col("status").eqNullSafe("PASSED")).otherwise(
+        F.coalesce(F.col("status").isin("FAILED", "ABORTED"), F.lit(False))
+    )
+    recorded = records.groupBy("run_id", "name").agg(F.when(F.bool_or(bad), "FAILED").otherwise("OK").alias("recorded"))
+    outcome = (
+        F.when(F.col("recorded").isNull(), "NO_RECORD")
+        .when(F.col("live").isNull(), "NO_EVENTS")
+        .when(F.col("live") == "RUNNING", "UNFINISHED")
+        .when(F.col("live") == F.col("recorded"), "MATCH")
+        .otherwise("CONTRADICTION")
+    )
+    return live.select("run_id", "name", F.col("state").alias("live")).join(
+        recorded, ["run_id", "name"], "full_outer"
+    ).select("run_id", "name", "live", "recorded", outcome.alias("outcome"))
+
+
 def all_steps(run_steps: DataFrame, command_logs: DataFrame) -> DataFrame:
     """Every distinct step of every run, command steps classified."""
     plain = run_steps.dropDuplicates(["run_id", "seq"]).select(*STEP_COLUMNS)

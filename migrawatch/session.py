@@ -110,8 +110,8 @@ def store_round(df: DataFrame, unfinished: Column) -> tuple[DataFrame, bool]:
     return stored, seen.get.get("n", 0) > 0
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the ``version=N`` folders under ``root`` whose write finished, in order.
+def complete_versions(spark: SparkSession, root: str, label: str = "version") -> list[int]:
+    """Numbers of the ``label=N`` folders under ``root`` whose write finished, in order.
 
     ``root`` may be in any store that Spark can write to.
     """
@@ -121,4 +121,4 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
         return []
     names = [status.getPath().getName() for status in files.listStatus(path)]
     done = lambda name: files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS"))
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and done(n))
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{label}=") and done(n))

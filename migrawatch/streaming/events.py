@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from migrawatch.sources.tables import SCHEMAS, table_path
-from migrawatch.streaming.sink import read_current, upsert_batches
+from migrawatch.streaming.sink import compact, read_current, upsert_batches
 
 LATENESS = "7 hours"
 CLEANUP_STEP = "cleanup"
@@ -46,31 +46,33 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
 # --- step progress -------------------------------------------------------
 
 
-def progress_partials(events: DataFrame) -> DataFrame:
+def progress_partials(events: DataFrame, *more: Column) -> DataFrame:
     """Per ``(run_id, name)``: any failure, any done, first start, last end."""
     return events.groupBy("run_id", "name").agg(
         F.bool_or(F.col("done") & F.col("failed")).alias("any_failed"),
         F.bool_or(F.col("done")).alias("any_done"),
         F.min(F.when(~F.col("done"), F.col("ts"))).alias("started_at"),
         F.max(F.when(F.col("done"), F.col("ts"))).alias("ended_at"),
+        *more,
     )
 
 
-def merge_progress(partials: DataFrame) -> DataFrame:
+def merge_progress(partials: DataFrame, *more: Column) -> DataFrame:
     """Combine partial progress rows of the same step (associative, idempotent)."""
     return partials.groupBy("run_id", "name").agg(
         F.bool_or("any_failed").alias("any_failed"),
         F.bool_or("any_done").alias("any_done"),
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
+        *more,
     )
 
 
-def progress_state(partials: DataFrame) -> DataFrame:
+def progress_state(partials: DataFrame, *more: str) -> DataFrame:
     state = (
         F.when(F.col("any_failed"), "FAILED").when(F.col("any_done"), "OK").otherwise("RUNNING")
     )
-    return partials.select("run_id", "name", state.alias("state"), "started_at", "ended_at")
+    return partials.select("run_id", "name", state.alias("state"), "started_at", "ended_at", *more)
 
 
 def step_progress(events: DataFrame) -> DataFrame:
@@ -94,6 +96,15 @@ def stalled_from(partials: DataFrame, quiet_minutes: int = 30) -> DataFrame:
     ).select("run_id", "name", "started_at")
 
 
+def delivery_partials(events: DataFrame) -> DataFrame:
+    """Progress per step with its number of event rows, repeated ones included."""
+    return progress_partials(events, F.count(F.lit(1)).alias("deliveries"))
+
+
+def merge_deliveries(partials: DataFrame) -> DataFrame:
+    return merge_progress(partials, F.sum("deliveries").alias("deliveries"))
+
+
 # --- run verdicts --------------------------------------------------------
 
 
@@ -245,6 +256,21 @@ def run_step_progress(spark: SparkSession, folder: str, out_dir: str, checkpoint
     return progress_state(merge_progress(read_current(spark, table)))
 
 
+def run_compacted_progress(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
+                           files_per_trigger: int | None = None) -> DataFrame:
+    """Step progress with delivery counts, read from a stream table after compaction.
+
+    Counts add up, unlike the other folds, which is right because readers see
+    every batch exactly once.
+    """
+    events = read_stream(spark, folder, "step_events", files_per_trigger)
+    table = os.path.join(out_dir, "step_deliveries")
+    _fold_stream(events, delivery_partials, table, checkpoint)
+    compact(spark, table, merge_deliveries)
+    rows = merge_deliveries(read_current(spark, table))
+    return progress_state(rows, "deliveries")
+
+
 def run_stream_verdicts(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
                         files_per_trigger: int | None = None) -> DataFrame:
     """Keep each run's live verdict, upserted by ``run_id``."""

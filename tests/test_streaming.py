@@ -10,6 +10,7 @@ from migrawatch.plans import streams
 from migrawatch.sources.tables import SCHEMAS
 from migrawatch.streaming import events as ev
 from migrawatch.streaming import logs
+from migrawatch.streaming.sink import compact, read_current, upsert_batches
 
 from compare import spark_rows
 
@@ -144,3 +145,26 @@ def test_sessions_split_on_gaps_longer_than_fifteen_minutes(spark):
     )
     got = sorted((r.events,) for r in ev.run_sessions(df).collect())
     assert got == [(2,), (2,)]
+
+
+def test_compaction_counts_every_delivery_once(spark, odd_dir, landing, scratch_dir):
+    folder, deliver = landing
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    events = spark.read.parquet(os.path.join(odd_dir, "step_events.parquet"))
+    want = spark_rows(ev.progress_state(ev.delivery_partials(events), "deliveries"))
+    deliver(0)
+    ev.run_compacted_progress(spark, folder, out, ck)
+    deliver(1)
+    assert spark_rows(ev.run_compacted_progress(spark, folder, out, ck)) == want
+    table = os.path.join(out, "step_deliveries")
+    assert os.path.isdir(f"{table}_snapshots/version=1")
+    # A stop halfway leaves a folder without the mark of a finished write.
+    os.makedirs(f"{table}_snapshots/version=2")
+    # A batch replayed after compaction replaces its own folder and changes nothing.
+    replayed = spark.read.parquet(f"{table}/batch_id=0").collect()
+    schema = spark.read.parquet(f"{table}/batch_id=0").schema
+    upsert_batches(table)(spark.createDataFrame(replayed, schema), 0)
+    compact(spark, table, ev.merge_deliveries)
+    rows = read_current(spark, table)
+    assert rows.count() == len(want)
+    assert spark_rows(ev.progress_state(ev.merge_deliveries(rows), "deliveries")) == want
