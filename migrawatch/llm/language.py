@@ -2,20 +2,27 @@
 
 Each language gets an interpolated Kneser-Ney model over runs of four letters.
 The models share sorted arrays of n-gram keys, with one column per language, so
-a lookup is a binary search. The language with the lowest cross-entropy per
+a lookup is a binary search. The arrays are files that every worker maps into
+memory, so models may be larger than memory and keep every n-gram. The language with the lowest cross-entropy per
 character wins; texts that fit their best model worse than nearly all known
 texts of that language are flagged.
 """
 
 from __future__ import annotations
 
+import tempfile
+import uuid
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import ExitStack
+from functools import lru_cache, reduce
+from itertools import chain
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +31,6 @@ from migrawatch.llm.samples import labelled_texts
 from migrawatch.session import cut_lineage as keep
 
 ORDER = 4
-# N-grams held in memory; beyond it the rarest leave their share to shorter ones.
-MODEL_NGRAMS = 2_000_000
 CALIBRATION_ROWS = 5_000
 ACCEPTED_SHARE = 0.995
 UNKNOWN = "und"
@@ -108,48 +113,122 @@ class Level(NamedTuple):
     left: np.ndarray
 
 
+LEVEL_TYPES = Level(np.uint64, np.float32, np.uint64, np.float32)
+
+
 class LanguageModels(NamedTuple):
+    """``name`` begins the names of the files that hold the levels; see :func:`open_levels`."""
+
     languages: list[str]
-    levels: list[Level]
+    name: str
     worst: np.ndarray
 
 
-def _level(keys: np.ndarray, lang: np.ndarray, counts: np.ndarray, languages: int) -> Level:
-    """Interpolated Kneser-Ney shares from the counts of one order."""
+def _level(keys: np.ndarray, lang: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> Level:
+    """Interpolated Kneser-Ney shares from all counts of some contexts of one order."""
     all_keys, row = np.unique(keys, return_inverse=True)
     contexts, group = np.unique(keys >> np.uint64(16), return_inverse=True)
-    once = np.bincount(lang[counts == 1], minlength=languages)
-    twice = np.bincount(lang[counts == 2], minlength=languages)
-    discount = np.clip(once / np.maximum(1, once + 2 * twice), 0.1, 0.9)[lang]
-    total = np.zeros((len(contexts), languages))
+    discount = discounts[lang]
+    total = np.zeros((len(contexts), len(discounts)))
     np.add.at(total, (group, lang), counts)
-    taken = np.zeros((len(contexts), languages))
+    taken = np.zeros((len(contexts), len(discounts)))
     np.add.at(taken, (group, lang), discount)
-    shares = np.zeros((len(all_keys), languages), np.float32)
+    shares = np.zeros((len(all_keys), len(discounts)), np.float32)
     shares[row, lang] = (counts - discount) / total[group, lang]
     left = np.where(total > 0, taken / np.maximum(total, 1), 1).astype(np.float32)
     return Level(all_keys, shares, contexts, left)
 
 
-def build_models(counts: pd.DataFrame) -> LanguageModels:
-    """Models from the columns ``lang``, ``ngram`` and ``count``."""
-    languages = sorted(counts["lang"].unique())
-    lang = np.searchsorted(np.array(languages, object), counts["lang"].to_numpy(object)) if languages else np.empty(0, int)
-    keys, number = counts["ngram"].to_numpy(np.int64).view(np.uint64), counts["count"].to_numpy(np.int64)
+def _counts_by_order(counts: DataFrame) -> DataFrame:
+    """``order``, ``lang``, ``ngram`` and ``count`` of the n-grams and of all shorter runs."""
     levels = []
     for order in range(ORDER, 0, -1):
-        levels.append(_level(keys, lang, number, len(languages)))
+        levels.append(counts.select(F.lit(order).cast("long").alias("order"), "lang", "ngram", "count"))
         # A shorter run counts as often as different characters stand before it.
-        shorter = pd.DataFrame({"key": keys & np.uint64((1 << 16 * (order - 1)) - 1), "lang": lang})
-        shorter = shorter.groupby(["key", "lang"]).size().reset_index(name="count")
-        keys, lang, number = shorter["key"].to_numpy(np.uint64), shorter["lang"].to_numpy(), shorter["count"].to_numpy()
-    return LanguageModels(languages, levels, np.full(len(languages), np.inf))
+        shorter = F.col("ngram").bitwiseAND(F.lit((1 << 16 * (order - 1)) - 1))
+        counts = counts.groupBy("lang", shorter.alias("ngram")).agg(F.count("*").alias("count"))
+    return reduce(DataFrame.union, levels)
+
+
+def build_models(counts: DataFrame) -> LanguageModels:
+    """Models from the columns ``lang``, ``ngram`` and ``count``.
+
+    Tasks turn sorted ranges of n-grams into shares, which pass through here
+    block by block into the files of the models.
+    """
+    spark = counts.sparkSession
+    rows = keep(_counts_by_order(counts))
+    rare = rows.groupBy("order", "lang").agg(
+        F.count_if(F.col("count") == 1).alias("once"), F.count_if(F.col("count") == 2).alias("twice")
+    ).collect()
+    languages = sorted({row["lang"] for row in rare})
+    models = LanguageModels(languages, f"languages-{uuid.uuid4().hex}", np.full(len(languages), np.inf))
+    if not languages:
+        return models
+    discounts = np.zeros((ORDER + 1, len(languages)))
+    for row in rare:
+        share = row["once"] / max(1, row["once"] + 2 * row["twice"])
+        discounts[row["order"], languages.index(row["lang"])] = min(max(share, 0.1), 0.9)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((0, 5), np.int64)
+        for batch in chain(batches, [None]):
+            ready = len(held)
+            if batch is not None:
+                held = np.concatenate([held, np.column_stack([column.to_numpy() for column in batch.columns])])
+                # The last context may go on in the next batch.
+                opens = np.flatnonzero((held[1:, :2] != held[:-1, :2]).any(1)) + 1
+                ready = opens[-1] if len(opens) else 0
+            done, held = held[:ready], held[ready:]
+            for order in np.unique(done[:, 0]).tolist():
+                _, context, last, lang, number = done[done[:, 0] == order].T
+                keys = context.astype(np.uint64) << np.uint64(16) | last.astype(np.uint64)
+                level = _level(keys, lang, number, discounts[order])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([order]), *[pa.array([part.tobytes()], pa.binary()) for part in level]],
+                    ["order", *Level._fields],
+                )
+
+    blocks = (
+        rows.select("order", F.shiftrightunsigned("ngram", 16).alias("context"),
+                    F.col("ngram").bitwiseAND(F.lit(0xFFFF)).alias("last"), _number(languages).alias("lang"), "count")
+        .repartitionByRange("order", "context").sortWithinPartitions("order", "context", "last")
+        .mapInArrow(run, "order long, " + ", ".join(f"{field} binary" for field in Level._fields))
+    )
+    folder = Path(tempfile.mkdtemp(prefix="languages-"))
+    paths = {(order, field): folder / f"{models.name}-{order}-{field}"
+             for order in range(1, ORDER + 1) for field in Level._fields}
+    with ExitStack() as stack:
+        files = {part: stack.enter_context(path.open("wb")) for part, path in paths.items()}
+        for row in blocks.toLocalIterator():
+            for field in Level._fields:
+                files[row["order"], field].write(row[field])
+    for path in paths.values():
+        spark.sparkContext.addFile(str(path))
+    return models
+
+
+def _number(languages: list[str]) -> Column:
+    """The place of the column ``lang`` in ``languages``."""
+    pairs = [F.lit(x) for number, lang in enumerate(languages) for x in (lang, number)]
+    return F.create_map(*pairs)[F.col("lang")].cast("long")
+
+
+@lru_cache(maxsize=4)
+def open_levels(name: str, languages: int) -> list[Level]:
+    """The levels of stored models, from single characters to the longest runs."""
+
+    def part(order: int, field: str, kind: type) -> np.ndarray:
+        values = np.asarray(np.memmap(SparkFiles.get(f"{name}-{order}-{field}"), kind, "r"))
+        return values.reshape(-1, languages) if kind is np.float32 else values
+
+    return [Level(*[part(order, *x) for x in zip(Level._fields, LEVEL_TYPES)]) for order in range(1, ORDER + 1)]
 
 
 def costs(keys: np.ndarray, models: LanguageModels) -> np.ndarray:
     """Negative log-probability of each n-gram's last character, by language."""
     chance = np.full((len(keys), len(models.languages)), 1 / 0x10000, np.float32)
-    for order, level in zip(range(1, ORDER + 1), reversed(models.levels)):
+    for order, level in enumerate(open_levels(models.name, len(models.languages)), 1):
         short = keys & np.uint64((1 << 16 * order) - 1) if order < 4 else keys
         at, known = arrays.find_sorted(level.contexts, short >> np.uint64(16))
         chance[known] *= level.left[at[known]]
@@ -167,26 +246,15 @@ def cross_entropies(texts: arrays.Texts, models: LanguageModels) -> tuple[np.nda
     return total / np.maximum(1, np.bincount(owner, minlength=len(texts)))[:, None], letters
 
 
-def train(docs: DataFrame, ngram_limit: int = MODEL_NGRAMS, calibration_rows: int = CALIBRATION_ROWS) -> LanguageModels:
+def train(docs: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> LanguageModels:
     """Learn from the ``text`` and ``lang`` of all ``docs``; rows without a ``lang`` are left out.
 
     The cross-entropy above which a text is flagged comes from about
     ``calibration_rows`` of these texts.
     """
-    counts = keep(count_ngrams(docs))
-    if counts.count() > ngram_limit:
-        sizes = counts.groupBy("count").agg(F.count("*").alias("rows")).orderBy(F.desc("count"))
-        held, least = 0, 1
-        for row in sizes.toLocalIterator():
-            held += row["rows"]
-            if held > ngram_limit:
-                break
-            least = row["count"]
-        counts = counts.where(F.col("count") >= least)
-    models = build_models(counts.toPandas())
+    models = build_models(keep(count_ngrams(docs)))
     if not models.languages:
         return models
-    numbers = {lang: number for number, lang in enumerate(models.languages)}
     held = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,8 +266,7 @@ def train(docs: DataFrame, ngram_limit: int = MODEL_NGRAMS, calibration_rows: in
                 ["lang", "entropy", "letters"],
             )
 
-    number = F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])[F.col("lang")]
-    sample = labelled_texts(docs, docs.select("doc_id", number.alias("label")), calibration_rows)
+    sample = labelled_texts(docs, docs.select("doc_id", _number(models.languages).alias("label")), calibration_rows)
     worst = (
         sample.mapInArrow(run, "lang int, entropy double, letters long").where("letters > 0")
         .groupBy("lang").agg(F.percentile_approx("entropy", ACCEPTED_SHARE).alias("worst")).collect()
