@@ -1,9 +1,9 @@
 """Undo leetspeak, spacing and repetition with a noisy-channel model.
 
 A disguised word is read as a lattice: every character stands for itself, for
-letters that look like it, or for nothing. A Viterbi search picks the path that
-the character model of the corpus and the costs of the disguise make most
-likely.
+letters that look like it, or for nothing. Between spaced-out letters a word may
+end. A Viterbi search picks the path that the character model of the corpus and
+the costs of the disguise make most likely.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ LOOKS_LIKE = {
 SIGNS = "0123456789@$!|+*"
 # Costs in nats, next to the character model's.
 REPLACED, DROPPED, REPEATED = 0.5, 15.0, 0.2
-LONGEST_WORD = 60
+# Longer words are seldom seen twice and are not kept.
+LONGEST_KEPT = 60
 
 BORDER, OTHER, SYMBOLS = 0, 27, 28
 _CODES = np.full(256, BORDER, np.int64)
@@ -87,38 +88,55 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self.model = model.tolist()
-        self.decode = lru_cache(maxsize=50_000)(self._decode)
-
-    def _decode(self, word: str) -> str:
-        paths = {(BORDER, BORDER): (0.0, "")}
+        # Two paths share their context after two more letters. One that lies further
+        # behind than these can cost will never be the best.
+        self.reach = 2 * float(model.max())
+        self.decode_kept = lru_cache(maxsize=50_000)(self.decode)
+
+    def decode(self, word: str) -> str:
+        """The likeliest reading of ``word``, in which blanks stand between spaced-out letters."""
+        # Each path is its cost and its letters, the last one first, as nested pairs.
+        paths = {(BORDER, BORDER): (0.0, None)}
         before = ""
         for character in word:
-            looks = LOOKS_LIKE.get(character, "")
-            options = [(ord(x) - 96, x, REPLACED) for x in looks]
-            if "a" <= character <= "z":
-                options.append((ord(character) - 96, character, 0.0))
-            skip = REPEATED if character == before else DROPPED
-            new: dict[tuple[int, int], tuple[float, str]] = {}
+            new: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            if character == " ":
+                new.update(paths)
+                options, skip = [(BORDER, " ", 0.0)], math.inf
+            else:
+                options = [(ord(x) - 96, x, REPLACED) for x in LOOKS_LIKE.get(character, "")]
+                if "a" <= character <= "z":
+                    options.append((ord(character) - 96, character, 0.0))
+                skip = REPEATED if character == before else DROPPED
+                before = character
+            limit = min(cost for cost, _ in paths.values()) + self.reach
             for (first, second), (cost, text) in paths.items():
-                steps = [((second, code), cost + self.model[first][second][code] + extra, text + letter)
-                         for code, letter, extra in options]
-                steps.append(((first, second), cost + skip, text))
-                for state, total, path in steps:
-                    if total < new.get(state, (math.inf,))[0]:
-                        new[state] = (total, path)
-            paths, before = new, character
-        ends = [(cost + self.model[a][b][BORDER], text) for (a, b), (cost, text) in paths.items() if text]
-        return min(ends)[1] if ends else word
+                if cost > limit:
+                    continue
+                costs = self.model[first][second]
+                for code, letter, extra in options:
+                    total = cost + costs[code] + extra
+                    if (code or second) and total < new.get((second, code), (math.inf,))[0]:
+                        new[second, code] = (total, (text, letter))
+                if cost + skip < new.get((first, second), (math.inf,))[0]:
+                    new[first, second] = (cost + skip, text)
+            paths = new
+        ends = [(cost + (self.model[a][b][BORDER] if b else 0.0), text) for (a, b), (cost, text) in paths.items() if text]
+        if not ends:
+            return word
+        text, letters = min(ends, key=lambda end: end[0])[1], []
+        while text:
+            text, letter = text
+            letters.append(letter)
+        return "".join(reversed(letters)).rstrip(" ")
 
     def _read(self, found: re.Match) -> str:
-        word = re.sub(r"[ .,_\-]", "", found[0])
-        if len(word) > LONGEST_WORD:
-            word = re.sub(r"(.)\1\1+", r"\1\1", word)
-        if len(word) > LONGEST_WORD or not re.search("[a-z]", word):
+        word = re.sub(r"[ .,_\-]+", " ", found[0])
+        if not re.search("[a-z]", word):
             return found[0]
         if not word.isascii():
             return re.sub(r"(.)\1\1+", r"\1", word)
-        return self.decode(word)
+        return self.decode_kept(word) if len(word) <= LONGEST_KEPT else self.decode(word)
 
     def restore(self, text: str) -> str:
         """Lower-cased ``text`` with disguised words in plain letters."""
