@@ -3,7 +3,8 @@
 A disguised word is read as a lattice: every character stands for itself, for
 letters that look like it, or for nothing. Between spaced-out letters a word may
 end. A Viterbi search picks the path that the character model of the corpus and
-the costs of the disguise make most likely.
+the costs of the disguise make most likely. Known words stay as they are, and
+their frequencies tell where the words of spaced-out text end.
 """
 
 from __future__ import annotations
@@ -22,8 +23,13 @@ LOOKS_LIKE = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou",
 }
 SIGNS = "0123456789@$!|+*"
+_PLAIN = [str.maketrans({sign: letters[at] for sign, letters in LOOKS_LIKE.items()}) for at in (0, -1)]
 # Costs in nats, next to the character model's.
-REPLACED, DROPPED, REPEATED = 0.5, 15.0, 0.2
+REPLACED, DROPPED, DOUBLED, REPEATED = 0.5, 15.0, 3.0, 0.2
+# What it costs to take a sign before or after a word as it stands.
+USUAL_SIGNS, USUAL, UNUSUAL = "!*|", 0.5, 4.0
+# An unknown word among spaced-out letters, and each letter of it.
+UNKNOWN, UNKNOWN_LETTER = 12.0, 3.3
 # Longer words are seldom seen twice and are not kept.
 LONGEST_KEPT = 60
 
@@ -38,9 +44,9 @@ _IS_SIGN = np.zeros(256, bool)
 _IS_SIGN[np.frombuffer(SIGNS.encode(), np.uint8)] = True
 
 _SIGN, _MARK = f"[{re.escape(SIGNS)}]", f"[a-z{re.escape(SIGNS)}]"
-_SIGNED = re.compile(rf"(?<!{_MARK})(?=[a-z]*+{_SIGN}++[a-z]){_MARK}++")
+_SIGNED = re.compile(rf"(?<!{_MARK})(?=[a-z]*+{_SIGN})(?={_SIGN}*+[a-z]){_MARK}++")
 _SPACED = re.compile(rf"(?<![^\W_])(?<!{_MARK}){_MARK}(?:[ .,_\-]{{1,2}}{_MARK}(?![^\W_])){{2,}}")
-_STRETCHED = re.compile(r"(?<![^\W\d_])[^\W\d_]*?([^\W\d_])\1\1[^\W\d_]*+")
+_STRETCHED = re.compile(r"(?<![^\W\d_])[^\W\d_]*?([^\W\d_])\1[^\W\d_]*+")
 
 
 def count_trigrams(texts: arrays.Texts) -> np.ndarray:
@@ -63,16 +69,17 @@ def character_model(counts: np.ndarray) -> np.ndarray:
 
 
 def suspicious(texts: arrays.Texts) -> np.ndarray:
-    """Which texts hold a sign before a letter, three equal letters in a row or lone letters in a row."""
+    """Which texts hold a sign next to a letter, two equal letters in a row or lone letters in a row."""
     found = np.zeros(len(texts), bool)
-    data = texts.data
+    data = arrays.LOWER[texts.data]
     if len(data) < 3:
         return ~found
     letter = IS_LETTER[data]
     mark = letter | _IS_SIGN[data]
     hit = np.zeros(len(data), bool)
     hit[1:] = _IS_SIGN[data[:-1]] & letter[1:]
-    hit[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
+    hit[:-1] |= letter[:-1] & _IS_SIGN[data[1:]]
+    hit[1:] |= letter[1:] & (data[1:] == data[:-1])
     lone = mark.copy()
     lone[1:] &= ~mark[:-1]
     lone[:-1] &= ~mark[1:]
@@ -84,9 +91,15 @@ def suspicious(texts: arrays.Texts) -> np.ndarray:
 
 
 class Restorer:
-    """Restores disguised words; ``model`` comes from :func:`character_model`."""
+    """Restores disguised words.
 
-    def __init__(self, model: np.ndarray):
+    ``model`` comes from :func:`character_model`; ``words`` holds the counts of known words.
+    """
+
+    def __init__(self, model: np.ndarray, words: dict[str, int] | None = None):
+        total = sum((words or {}).values())
+        self.words = {word: math.log(total / count) for word, count in (words or {}).items()}
+        self.longest = max(map(len, self.words), default=0)
         self.model = model.tolist()
         # Two paths share their context after two more letters. One that lies further
         # behind than these can cost will never be the best.
@@ -97,9 +110,12 @@ class Restorer:
         """The likeliest reading of ``word``, in which blanks stand between spaced-out letters."""
         # Each path is its cost and its letters, the last one first, as nested pairs.
         paths = {(BORDER, BORDER): (0.0, None)}
-        before = ""
+        together = word.replace(" ", "")
+        inner = range(len(together) - len(together.lstrip(SIGNS)), len(together.rstrip(SIGNS)))
+        at = -1
         for character in word:
             new: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            sign = math.inf
             if character == " ":
                 new.update(paths)
                 options, skip = [(BORDER, " ", 0.0)], math.inf
@@ -107,8 +123,13 @@ class Restorer:
                 options = [(ord(x) - 96, x, REPLACED) for x in LOOKS_LIKE.get(character, "")]
                 if "a" <= character <= "z":
                     options.append((ord(character) - 96, character, 0.0))
-                skip = REPEATED if character == before else DROPPED
-                before = character
+                at += 1
+                if at not in inner:
+                    sign = USUAL if character in USUAL_SIGNS else UNUSUAL
+                skip = DROPPED
+                if at and together[at - 1] == character:
+                    stretched = character * 3 in (together[max(0, at - 2) : at + 1], together[at - 1 : at + 2])
+                    skip = REPEATED if stretched else DOUBLED
             limit = min(cost for cost, _ in paths.values()) + self.reach
             for (first, second), (cost, text) in paths.items():
                 if cost > limit:
@@ -118,6 +139,11 @@ class Restorer:
                     total = cost + costs[code] + extra
                     if (code or second) and total < new.get((second, code), (math.inf,))[0]:
                         new[second, code] = (total, (text, letter))
+                if sign < math.inf:
+                    state = (second, BORDER) if second else (first, second)
+                    total = cost + sign + (costs[BORDER] if second else 0.0)
+                    if total < new.get(state, (math.inf,))[0]:
+                        new[state] = (total, (text, character))
                 if cost + skip < new.get((first, second), (math.inf,))[0]:
                     new[first, second] = (cost + skip, text)
             paths = new
@@ -130,13 +156,34 @@ class Restorer:
             letters.append(letter)
         return "".join(reversed(letters)).rstrip(" ")
 
+    def split(self, letters: str) -> str:
+        """The likeliest words that ``letters`` consist of."""
+        best = [(0.0, 0)]
+        for end in range(1, len(letters) + 1):
+            best.append(min(
+                (best[start][0] + self.words.get(letters[start:end], UNKNOWN + UNKNOWN_LETTER * (end - start)), start)
+                for start in range(max(0, end - self.longest), end)
+            ))
+        found, end = [], len(letters)
+        while end:
+            start = best[end][1]
+            found.append(letters[start:end])
+            end = start
+        return " ".join(reversed(found))
+
     def _read(self, found: re.Match) -> str:
+        if found[0].strip(USUAL_SIGNS) in self.words:
+            return found[0]
+        for table in _PLAIN:
+            if (plain := found[0].translate(table)) in self.words:
+                return plain
         word = re.sub(r"[ .,_\-]+", " ", found[0])
         if not re.search("[a-z]", word):
             return found[0]
         if not word.isascii():
             return re.sub(r"(.)\1\1+", r"\1", word)
-        return self.decode_kept(word) if len(word) <= LONGEST_KEPT else self.decode(word)
+        read = self.decode_kept(word) if len(word) <= LONGEST_KEPT else self.decode(word)
+        return self.split(read.replace(" ", "")) if " " in word and self.words else read
 
     def restore(self, text: str) -> str:
         """Lower-cased ``text`` with disguised words in plain letters."""
