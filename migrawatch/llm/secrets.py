@@ -104,7 +104,7 @@ def _from_base64(layer: Layer, found: re.Match) -> Layer | None:
         text = (data if plain is None else plain).decode("utf-8")
     except UnicodeDecodeError:
         return None
-    if not text or sum(map(str.isprintable, text.replace("\n", " ").replace("\t", " "))) < len(text):
+    if not text:
         return None
     first, last = found.start(), found.end() - 1
     if plain is not None:
@@ -118,7 +118,7 @@ def _from_base64(layer: Layer, found: re.Match) -> Layer | None:
 
 
 def decoded_parts(layer: Layer) -> list[Layer]:
-    """Everything in a layer that decodes to readable text."""
+    """Everything in a layer that decodes to text."""
     found = []
     if "%" in layer.text:
         found += [_rewritten(layer, m, ESCAPE, _percent) for m in ESCAPED.finditer(layer.text)]

@@ -44,6 +44,7 @@ encoded = lambda data: base64.b64encode(data if isinstance(data, bytes) else dat
     encoded(PLAIN),
     encoded(encoded(encoded(PLAIN))),
     encoded(gzip.compress(PLAIN.encode())),
+    encoded(f"\ufeffuser: me\r\n{PLAIN}\r\n"),
     "".join(f"\\u{ord(c):04x}" for c in PLAIN),
 ])
 def test_hidden_secrets_keep_their_place(hidden):
