@@ -31,11 +31,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}+")
 MIN_VALUE, MIN_ACCESS = 6, 20
 
-ESCAPED = re.compile(r"[^\s%]*+(?:%[0-9A-Fa-f]{2}[^\s%]*+)+")
 ESCAPE = re.compile(r"((?:%[0-9A-Fa-f]{2})+)")
-UNICODE = re.compile(r"(?:[^\s\\]*+\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))+[^\s\\]*+")
 UNICODE_ESCAPE = re.compile(r"(\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_-]++={0,2}")
 # Data that unpacks to more than this is left packed, as a guard against bombs.
 MAX_UNPACKED = 16 << 20
 
@@ -56,11 +56,11 @@ def find_plain(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def _rewritten(layer: Layer, found: re.Match, escape: re.Pattern, decode) -> Layer:
-    """A layer in which ``escape`` inside ``found`` is replaced by what it stands for."""
+def _rewritten(layer: Layer, escape: re.Pattern, decode) -> Layer:
+    """The layer with every ``escape`` replaced by what it stands for."""
     parts, starts, ends = [], [], []
-    at = found.start()
-    for piece in escape.split(found[0]):
+    at = 0
+    for piece in escape.split(layer.text):
         end = at + len(piece)
         plain = decode(piece) if escape.fullmatch(piece) else piece
         parts.append(plain)
@@ -91,10 +91,40 @@ def _unpacked(data: bytes) -> bytes | None:
     return None
 
 
-def _from_base64(layer: Layer, found: re.Match) -> Layer | None:
-    run = found[0].rstrip("=")
+def _joined(layer: Layer, spans: list[tuple[int, int]]) -> Layer:
+    """The parts of a layer at ``spans`` as one text."""
+    return Layer(
+        "".join(layer.text[a:b] for a, b in spans),
+        np.concatenate([layer.starts[a:b] for a, b in spans]),
+        np.concatenate([layer.ends[a:b] for a, b in spans]),
+    )
+
+
+def _wrapped(layer: Layer, found: re.Match) -> list[Layer]:
+    """Base64 runs that go on over several lines.
+
+    All lines of a run but the last are equally long. The first may stand behind
+    other text and be shorter, so each run is also read with the line before it.
+    """
+    lines = [m.span() for m in LINE.finditer(layer.text, *found.span())]
+    width = [b - a for a, b in lines]
+    runs, first = [], 0
+    while first < len(lines):
+        end = first + 1
+        while end < len(lines) and width[end - 1] == width[first] >= width[end]:
+            end += 1
+        runs += [_joined(layer, lines[start:end]) for start in {first, max(0, first - 1)} if end - start > 1]
+        first = end
+    return runs
+
+
+def _from_base64(layer: Layer, wrapped: bool = False) -> Layer | None:
+    """What a layer of base64 stands for; a ``wrapped`` one may end in a word that is not part of it."""
+    run = layer.text.rstrip("=")
     if len(run) % 4 == 1:
-        return None
+        if not wrapped:
+            return None
+        run = run[:-1]
     try:
         data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
     except binascii.Error:
@@ -102,18 +132,20 @@ def _from_base64(layer: Layer, found: re.Match) -> Layer | None:
     plain = _unpacked(data)
     try:
         text = (data if plain is None else plain).decode("utf-8")
-    except UnicodeDecodeError:
-        return None
+    except UnicodeDecodeError as error:
+        if not wrapped or plain is not None:
+            return None
+        text = data[: error.start].decode()
     if not text:
         return None
-    first, last = found.start(), found.end() - 1
+    last = len(layer.text) - 1
     if plain is not None:
-        return Layer(text, np.full(len(text), layer.starts[first]), np.full(len(text), layer.ends[last]))
+        return Layer(text, np.full(len(text), layer.starts[0]), np.full(len(text), layer.ends[last]))
     # Three bytes come from four characters.
     widths = np.array([len(character.encode()) for character in text])
     after = np.cumsum(widths)
-    starts = layer.starts[first + (after - widths) // 3 * 4]
-    ends = layer.ends[np.minimum(first + -(-after // 3) * 4 - 1, last)]
+    starts = layer.starts[(after - widths) // 3 * 4]
+    ends = layer.ends[np.minimum(-(-after // 3) * 4 - 1, last)]
     return Layer(text, starts, ends)
 
 
@@ -121,11 +153,12 @@ def decoded_parts(layer: Layer) -> list[Layer]:
     """Everything in a layer that decodes to text."""
     found = []
     if "%" in layer.text:
-        found += [_rewritten(layer, m, ESCAPE, _percent) for m in ESCAPED.finditer(layer.text)]
+        found.append(_rewritten(layer, ESCAPE, _percent))
     if "\\" in layer.text:
         character = lambda escape: chr(int(escape[2:], 16))
-        found += [_rewritten(layer, m, UNICODE_ESCAPE, character) for m in UNICODE.finditer(layer.text)]
-    found += [_from_base64(layer, m) for m in BASE64.finditer(layer.text)]
+        found.append(_rewritten(layer, UNICODE_ESCAPE, character))
+    found += [_from_base64(_joined(layer, [m.span()])) for m in BASE64.finditer(layer.text)]
+    found += [_from_base64(run, True) for m in WRAPPED.finditer(layer.text) for run in _wrapped(layer, m)]
     return [part for part in found if part is not None]
 
 

@@ -2,6 +2,7 @@
 
 import base64
 import gzip
+import random
 from urllib.parse import quote
 
 import pytest
@@ -55,6 +56,18 @@ def test_hidden_secrets_keep_their_place(hidden):
         assert len("é before ") <= start < end <= len(text) - len(" after")
 
 
+@pytest.mark.parametrize("hidden", [
+    "password \\u003d hunter2222",
+    "password %3D hunter2222",
+    base64.encodebytes(b"x" * 50 + PLAIN.encode() + b" y" * 40).decode(),
+    base64.encodebytes(gzip.compress(random.Random(1).randbytes(90).hex(" ").encode() + PLAIN.encode())).decode(),
+])
+def test_secrets_across_escapes_and_line_ends(hidden):
+    text = f"before {hidden}\nafter"
+    _, found = secrets.find_secrets(text)
+    assert any(kind == "assign" and 7 <= start < end <= 7 + len(hidden) for kind, start, end in found)
+
+
 def test_plain_secrets_and_near_misses():
     text = "password=abc token = 'abcdef' AKIA" + "A1" * 8 + " AKIA12 " + "0af" * 8 + " ſecret=abcdef"
     plain, found = secrets.find_secrets(text)
