@@ -14,41 +14,25 @@ largest piece could be better. What remains is packed best-fit, longest first.
 from __future__ import annotations
 
 import bisect
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from migrawatch.llm import arrays
+from migrawatch.llm import arrays, tokens
 from migrawatch.session import cut_lineage as keep
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 RANK_GROUP = 50_000
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = {"<|endoftext|>": 50256}
 
-
-@lru_cache(maxsize=2)
-def load_encoder(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level BPE whose ranks stand in ``ranks_file``, once per process."""
-    import base64
-
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
-
-
-def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, folder: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32``.
 
     A document is its token ids followed by the end mark. One that exceeds the
@@ -56,12 +40,11 @@ def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY)
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(ranks_file).encode_to_numpy
+        encode = tokens.byte_encoder(folder, specials=True)
         for rows, texts in arrays.pieces(batches):
             cut = []
             for row, text in enumerate(texts.raw()):
-                ids = encode(text.decode("utf-8", "replace"), allowed_special="all")
-                ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(encode(text.decode("utf-8", "replace")), END_OF_DOCUMENT).astype("<u4")
                 start, end = 0, len(ids) % capacity or capacity
                 piece = 0
                 while start < len(ids):
@@ -234,11 +217,10 @@ def pack_documents(
     holds only the end mark. Repeated rows are packed once each, an empty table
     gives an empty result, other columns are ignored.
 
-    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken`` on every worker and
+    ``tokenizer_dir`` holds the files of ``byte_bpe_50k`` on every worker and
     defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    pieces = keep(tokenised_pieces(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), capacity))
+    pieces = keep(tokenised_pieces(docs, tokens.tokenizer_folder(tokenizer_dir), capacity))
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     runs, _ = plan_sequences(counts, capacity)
     table = np.array(sorted(runs), np.int64).reshape(-1, 5)

@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migrawatch.llm import contamination, language, lines, packing, quality, repeats, rules, secrets, simhash
+from migrawatch.llm import (
+    alignment,
+    contamination,
+    language,
+    lines,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    rules,
+    search,
+    secrets,
+    simhash,
+)
 from migrawatch.llm import toxicity as toxicity_model
 from migrawatch.llm.samples import fold
 
@@ -110,3 +123,22 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined("plain"), 256).alias("base_sha256"),
         joined("all").alias("spans"),
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix with weighted sources takes."""
+    return mixing.mix_sources(read(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken"
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, with a digest of the groups."""
+    aligned = alignment.align_documents(read(spark, folder, "documents"))
+    digest = F.coalesce(F.sha2("groups", 256), F.lit(""))
+    return aligned.drop("groups").withColumn("groups_sha256", digest)

@@ -71,3 +71,10 @@ def test_ranks_do_not_repeat_across_groups(odd_docs, no_docs, monkeypatch):
     rows = packing.pack_documents(odd_docs).collect()
     assert len({(r["sequence_id"], r["offset"]) for r in rows}) == len(rows) >= odd_docs.count()
     assert packing.pack_documents(no_docs).count() == 0
+
+
+def test_very_long_runs_of_white_space(make_docs):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_200_000]
+    rows = packing.pack_documents(make_docs(texts)).groupBy("doc_id").sum("length").collect()
+    assert dict(map(tuple, rows)) == {i: len(tokenizer.encode(text).ids) + 1 for i, text in enumerate(texts)}
