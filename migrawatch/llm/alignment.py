@@ -17,12 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from migrawatch.llm import arrays, tokens
 from migrawatch.session import store_step
 
+# The ids of piece_bpe_32k take 15 bits and those of byte_bpe_50k 16, so a pair fits into an int.
+SECOND_BITS = 15
 # At most this many id pairs can each hold one part in FREQUENT of all links.
 FREQUENT = 2_000_000
 # At most this many texts can each hold one part in COPIED of all documents.
@@ -32,7 +34,7 @@ MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 _ALIGNED = pa.schema(
     [("text_key", pa.binary()), ("copies", pa.int64())]
     + [(name, pa.int64()) for name in MEASURES]
-    + [("groups", pa.string()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int32()))]
+    + [("groups", pa.string()), ("pairs", pa.list_(pa.int32())), ("times", pa.list_(pa.int32()))]
 )
 
 
@@ -86,7 +88,7 @@ def align_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
     Columns: ``text_key`` (SHA-256 of the text), ``copies`` (documents that hold
     it), ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``groups``, the distinct
-    ``pairs`` as ``a * 2**32 + b`` and the ``times`` each occurs in the text. Null
+    ``pairs`` as ``a * 2**15 + b`` and the ``times`` each occurs in the text. Null
     counts as empty. Texts without tokens have zeros, empty lists and no groups.
     """
     folder = tokens.tokenizer_folder(folder)
@@ -102,10 +104,10 @@ def align_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
                     found.append((key, copies, 0, 0, 0, 0, None, [], []))
                     continue
                 a, b, last_a, last_b = aligned
-                pairs, times = np.unique((a[last_a] << 32) + b[last_b], return_counts=True)
+                pairs, times = np.unique((a[last_a] << SECOND_BITS) + b[last_b], return_counts=True)
                 found.append((
                     key, copies, len(a), len(b), len(last_a), len(last_a),
-                    aligner.write_groups(*aligned), pairs, times.astype(np.int32),
+                    aligner.write_groups(*aligned), pairs.astype(np.int32), times.astype(np.int32),
                 ))
             columns = [pa.array(column, field.type) for column, field in zip(zip(*found), _ALIGNED)]
             yield pa.RecordBatch.from_arrays(columns, schema=_ALIGNED)
@@ -114,7 +116,7 @@ def align_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
     return texts.agg(F.count("*").alias("copies")).mapInArrow(
         run,
         "text_key binary, copies long, n_a long, n_b long, n_groups long, n_links long, "
-        "groups string, pairs array<long>, times array<int>",
+        "groups string, pairs array<int>, times array<int>",
     )
 
 
@@ -127,7 +129,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     totals = links.groupBy(F.col("link.pairs").alias("pair")).agg(
         F.sum(F.col("link.times") * F.col("copies")).alias("total")
     )
-    second = F.col("pair").bitwiseAND((1 << 32) - 1).alias("second")
+    second = F.col("pair").bitwiseAND((1 << SECOND_BITS) - 1).alias("second")
     best = totals.groupBy(second).agg(F.max("total").alias("highest"))
     return (
         totals.withColumn("second", second)
@@ -159,21 +161,26 @@ def link_measures(aligned: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     )
 
 
-def align_documents(docs: DataFrame, folder: str | None = None, frequent: int = FREQUENT) -> DataFrame:
+def align_documents(
+    docs: DataFrame, folder: str | None = None, groups: Column | None = None, frequent: int = FREQUENT
+) -> DataFrame:
     """Measures of how the tokens of two tokenizers meet in each document.
 
     Returns one row per row of ``docs`` with ``doc_id``, the numbers of tokens
     ``n_a`` and ``n_b``, ``n_groups``, ``n_links``, ``n_best`` (links whose pair is
     the most frequent one of its second id in the corpus, ties included),
     ``count_sum`` (corpus-wide link counts summed over the links) and ``groups``,
-    the ids of each group as ``a1,a2|b1;a3|b2,b3``.
+    the ids of each group as ``a1,a2|b1;a3|b2,b3``. Groups take more room than the
+    text. Who needs only a digest or a part of them passes an expression over the
+    column ``groups``, which is then stored in their place.
 
     Null and empty texts, and texts that a tokenizer does not keep byte for byte,
     have zeros and null ``groups``. Repeated rows and rows without an id stay, an
     empty table gives an empty result, other columns are ignored. ``folder``
     holds the tokenizer files on every worker.
     """
-    aligned = store_step(align_texts(docs, folder).withColumn("text_no", F.monotonically_increasing_id()))
+    aligned = align_texts(docs, folder).withColumn("text_no", F.monotonically_increasing_id())
+    aligned = store_step(aligned.withColumn("groups", F.col("groups") if groups is None else groups))
     measured = aligned.drop("pairs", "times").join(link_measures(aligned, frequent), "text_no", "left")
     measured = measured.fillna(0, ["n_best", "count_sum"]).drop("text_no")
 

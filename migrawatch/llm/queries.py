@@ -139,6 +139,6 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers meet in every document, with a digest of the groups."""
-    aligned = alignment.align_documents(read(spark, folder, "documents"))
     digest = F.coalesce(F.sha2("groups", 256), F.lit(""))
-    return aligned.withColumn("groups_sha256", digest).drop("groups")
+    aligned = alignment.align_documents(read(spark, folder, "documents"), groups=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
