@@ -336,3 +336,78 @@ def hot_keys(classified: DataFrame, key: str, top: int = 20) -> DataFrame:
     return per_key.select("tag", rank.alias("rank"), key, "changes", "updates", "conflicts").where(
         F.col("rank") <= top
     ).withColumn("conflict_share", F.col("conflicts") / F.col("changes"))
+
+
+def release_range(changes: DataFrame, tag: str) -> tuple[int, int]:
+    """The release of ``tag`` as ``(after, upto)``: its changes have ``after < seq <= upto``.
+
+    A release ends at the greatest ``seq`` with its tag and starts behind the
+    nearest earlier end of another one. An unknown tag is an error.
+    """
+    upto = tag_seq(changes, tag)
+    ends = changes.where(F.col("tag") != tag).groupBy("tag").agg(F.max("seq").alias("end"))
+    after = ends.where(F.col("end") < upto).agg(F.max("end")).first()[0]
+    return -(1 << 63) if after is None else int(after), upto
+
+
+def revert_range(classified: DataFrame, key: str, after: int, upto: int) -> DataFrame:
+    """What taking out the changes with ``after < seq <= upto`` does to each key they changed.
+
+    Returns ``<key>, outcome, changes, image``. A key that was changed again later
+    is BLOCKED and keeps its row. Otherwise it is RESTORED to its row before the
+    range, or REMOVED if it had none. ``image`` is the row afterwards, if any.
+    """
+    inside = (F.col("seq") > after) & (F.col("seq") <= upto)
+    per_key = (
+        classified.where("applied")
+        .groupBy(key)
+        .agg(
+            F.count_if(inside).alias("changes"),
+            F.min_by(F.struct("exists_before", "before"), F.when(inside, F.col("seq"))).alias("first"),
+            F.max_by(F.struct("op", "after"), F.col("seq")).alias("last"),
+            F.bool_or(F.col("seq") > upto).alias("later"),
+        )
+        .where(F.col("changes") > 0)
+    )
+    outcome = F.when(F.col("later"), "BLOCKED").when(F.col("first.exists_before"), "RESTORED").otherwise("REMOVED")
+    image = F.when(F.col("later") & (F.col("last.op") != "DELETE"), F.col("last.after")).when(
+        ~F.col("later") & F.col("first.exists_before"), F.col("first.before")
+    )
+    return per_key.select(key, outcome.alias("outcome"), "changes", image.alias("image"))
+
+
+def reverted_state(state: DataFrame, reverted: DataFrame, key: str) -> DataFrame:
+    """The table ``state`` after carrying out what ``revert_range`` decided."""
+    back = reverted.where(F.col("outcome") == "RESTORED").select(
+        key, *_image_cols([c for c in state.columns if c != key], "image")
+    )
+    changed = reverted.where(F.col("outcome") != "BLOCKED").select(key)
+    return state.join(changed, key, "left_anti").unionByName(back)
+
+
+def squashed(base: DataFrame, classified: DataFrame, key: str) -> DataFrame:
+    """At most one change per key that together have the effect of the whole log.
+
+    Returns ``<key>, op, after, before, changes``: the row images after and before,
+    and how many applied changes the one replaces. Keys whose changes cancel out
+    are left out.
+    """
+    image_fields = [c for c in base.columns if c != key]
+    last = classified.where("applied").groupBy(key).agg(
+        F.max_by(F.struct("op", "after"), F.col("seq")).alias("last"), F.count("*").alias("changes")
+    )
+    joined = last.join(base.select(key, F.struct(*image_fields).alias("before")), key, "left")
+    gone, new = F.col("last.op") == "DELETE", F.col("before").isNull()
+    same = F.lit(True)
+    for field in image_fields:
+        same = same & F.col(f"last.after.{field}").eqNullSafe(F.col(f"before.{field}"))
+    op = F.when(gone & ~new, "DELETE").when(~gone & new, "INSERT").when(~gone & ~same, "UPDATE")
+    return joined.select(
+        key, op.alias("op"), F.when(~gone, F.col("last.after")).alias("after"), "before", "changes"
+    ).where(F.col("op").isNotNull())
+
+
+def squashed_undo(log: DataFrame, key: str) -> DataFrame:
+    """The exact inverse of ``squashed``: ``<key>, op, after``."""
+    op = F.when(F.col("op") == "INSERT", "DELETE").when(F.col("op") == "DELETE", "INSERT").otherwise("UPDATE")
+    return log.select(key, op.alias("op"), F.col("before").alias("after"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migrawatch.operators import changes as ch
-from migrawatch.sources.tables import read_table
+from migrawatch.sources.tables import IMAGE_COLUMNS, read_table
 
 KEY = "account_id"
 ROLLBACK_TAG = "rel-2026.04"
@@ -144,3 +144,44 @@ def run_dry_run(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
         df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
     stored_diff = spark.read.parquet(os.path.join(out_dir, "differences"))
     return _summary(classified, tag, t, stored_diff)
+
+
+def _reverted(spark: SparkSession, folder: str, tag: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    base, classified = _inputs(spark, folder)
+    after, upto = ch.release_range(read_table(spark, folder, "account_changes"), tag)
+    return base, classified, ch.revert_range(classified, KEY, after, upto)
+
+
+def revert_release(spark: SparkSession, folder: str, tag: str = ROLLBACK_TAG) -> DataFrame:
+    """What taking the release ``tag`` back out would do to each account it changed."""
+    return _reverted(spark, folder, tag)[2].select(
+        KEY, "outcome", "changes", F.col("image.balance_cents").alias("balance_cents")
+    )
+
+
+def run_revert_release(spark: SparkSession, folder: str, out_dir: str, tag: str = ROLLBACK_TAG) -> DataFrame:
+    """Write the table without the release ``tag`` and the accounts that keep its changes.
+
+    ``reverted`` holds the whole table, in which later releases stay; ``blocked``
+    holds the accounts that a later release changed again.
+    """
+    base, classified, reverted = _reverted(spark, folder, tag)
+    state = ch.state_from(base, classified, KEY)
+    ch.reverted_state(state, reverted, KEY).write.mode("overwrite").parquet(os.path.join(out_dir, "reverted"))
+    blocked = reverted.where(F.col("outcome") == "BLOCKED").select(KEY, "changes", "image.*")
+    blocked.write.mode("overwrite").parquet(os.path.join(out_dir, "blocked"))
+    return revert_release(spark, folder, tag)
+
+
+def squash_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The change log as at most one change per account, for releases that apply quickly."""
+    log = ch.squashed(*_inputs(spark, folder), KEY)
+    return log.select(KEY, "op", *[F.col(f"after.{c}").alias(c) for c in IMAGE_COLUMNS], "changes")
+
+
+def run_squash_change_log(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write the squashed change log and the undo log that takes it back exactly."""
+    log = ch.squashed(*_inputs(spark, folder), KEY)
+    log.select(KEY, "op", "after", "changes").write.mode("overwrite").parquet(os.path.join(out_dir, "squashed"))
+    ch.squashed_undo(log, KEY).write.mode("overwrite").parquet(os.path.join(out_dir, "squashed_undo"))
+    return squash_change_log(spark, folder)

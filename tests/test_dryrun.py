@@ -188,3 +188,64 @@ def test_written_dry_run_reads_back(spark, folder, scratch_dir):
     assert summary[0].status in ("PASSED", "FAILED")
     assert spark.read.parquet(os.path.join(scratch_dir, "applied")).count() == dryrun.apply_changes(spark, folder).count()
     assert SCHEMAS["accounts"].fieldNames() == spark.read.parquet(os.path.join(scratch_dir, "applied")).columns
+
+
+@pytest.mark.parametrize("tag", [None, "first", "last"])
+def test_reverted_release_matches_simulation(spark, folder, scratch_dir, tag):
+    start, final, history = simulate(folder)
+    ends = {}
+    for r, _, _ in history:
+        if isinstance(r.tag, str):
+            ends[r.tag] = max(ends.get(r.tag, 0), r.seq)
+    ordered = sorted(ends, key=ends.get)
+    tag = {None: dryrun.ROLLBACK_TAG, "first": ordered[0], "last": ordered[-1]}[tag]
+    after = max((end for other, end in ends.items() if other != tag and end < ends[tag]), default=None)
+    touched, later = {}, set()
+    for r, conflict, before in history:
+        if conflict:
+            continue
+        if r.seq > ends[tag]:
+            later.add(r.account_id)
+        elif after is None or r.seq > after:
+            touched.setdefault(r.account_id, []).append(before)
+    balance = IMAGE_COLUMNS.index("balance_cents")
+    table, rows = dict(final), []
+    for account, befores in touched.items():
+        outcome = "BLOCKED" if account in later else "RESTORED" if befores[0] else "REMOVED"
+        if outcome != "BLOCKED":
+            table.pop(account, None)
+        if outcome == "RESTORED":
+            table[account] = befores[0]
+        rows.append((account, outcome, len(befores), table[account][balance] if account in table else None))
+    assert spark_rows(dryrun.run_revert_release(spark, folder, scratch_dir, tag)) == sorted(rows, key=repr)
+    assert spark_rows(spark.read.parquet(os.path.join(scratch_dir, "reverted"))) == state_rows(table)
+    blocked = {r.account_id for r in spark.read.parquet(os.path.join(scratch_dir, "blocked")).collect()}
+    assert blocked == {row[0] for row in rows if row[1] == "BLOCKED"}
+
+
+def test_reverting_an_unknown_release_fails(spark, folder):
+    with pytest.raises(ValueError, match="unknown release tag"):
+        dryrun.revert_release(spark, folder, "rel-none")
+
+
+def test_squashed_log_has_the_same_effect_and_an_exact_undo(spark, folder, scratch_dir):
+    start, final, history = simulate(folder)
+    applied = Counter(r.account_id for r, conflict, _ in history if not conflict)
+    returned = dryrun.run_squash_change_log(spark, folder, scratch_dir).collect()
+    assert {r.account_id: r.changes for r in returned} == {
+        k: n for k, n in applied.items() if start.get(k) != final.get(k)
+    }
+
+    def carry_out(table, rows):
+        for row in rows:
+            assert (row.account_id in table) == (row.op != "INSERT")
+            if row.op == "DELETE":
+                del table[row.account_id]
+            else:
+                table[row.account_id] = _img(row.after)
+
+    table = dict(start)
+    carry_out(table, spark.read.parquet(os.path.join(scratch_dir, "squashed")).collect())
+    assert state_rows(table) == state_rows(final)
+    carry_out(table, spark.read.parquet(os.path.join(scratch_dir, "squashed_undo")).collect())
+    assert state_rows(table) == state_rows(start)
