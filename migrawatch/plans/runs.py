@@ -16,7 +16,7 @@ from migrawatch.operators import quantiles
 from migrawatch.operators import runs as R
 from migrawatch.session import complete_versions
 from migrawatch.sources.tables import read_table
-from migrawatch.streaming.events import step_progress
+from migrawatch.streaming import events
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,7 +36,7 @@ def classify_step_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_step_records(spark: SparkSession, folder: str) -> DataFrame:
     """Live step events against recorded results: lost events, lost records, contradictions."""
-    live = step_progress(_t(spark, folder, "step_events"))
+    live = events.step_progress(_t(spark, folder, "step_events"))
     return R.reconcile_step_records(live, _t(spark, folder, "run_steps"), _t(spark, folder, "command_logs"))
 
 

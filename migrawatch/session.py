@@ -7,8 +7,7 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # broadcast of small shuffle sides, partition coalescing and skew-join splits).
@@ -105,9 +104,8 @@ def store_step(df: DataFrame) -> DataFrame:
 
 def store_round(df: DataFrame, unfinished: Column) -> tuple[DataFrame, bool]:
     """``store_step`` that also tells whether any stored row is ``unfinished``."""
-    seen = Observation()
-    stored = store_step(df.observe(seen, F.count_if(unfinished).alias("n")))
-    return stored, seen.get.get("n", 0) > 0
+    stored = store_step(df)
+    return stored, not stored.where(unfinished).isEmpty()
 
 
 def complete_versions(spark: SparkSession, root: str, label: str = "version") -> list[int]:
