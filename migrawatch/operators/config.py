@@ -166,12 +166,8 @@ def coordinates(runs: DataFrame, driver_class: str = "org.postgresql.Driver") ->
     return runs.select("run_id", "repo_id", "secrets", F.inline(values))
 
 
-def patch_log(runs: DataFrame, files: DataFrame, config_lines: DataFrame) -> DataFrame:
-    """Each run's four keys with their value before and after, masked.
-
-    Passwords show as ``[REDACTED]`` on both sides; other values have every
-    run secret of at least 8 bytes replaced, in list order.
-    """
+def _key_changes(runs: DataFrame, files: DataFrame, config_lines: DataFrame) -> DataFrame:
+    """Each run's four keys with the plain value before and after patching."""
     firsts = (
         entries(config_lines)
         .where(F.col("key").isin(PATCH_KEYS))
@@ -179,15 +175,27 @@ def patch_log(runs: DataFrame, files: DataFrame, config_lines: DataFrame) -> Dat
         .agg(F.min_by("value", "line_no").alias("before"))
     )
     coords = coordinates(runs).join(files.select("repo_id"), "repo_id", "left_semi")
-    joined = coords.join(firsts, ["repo_id", "key"], "left")
+    return coords.join(firsts, ["repo_id", "key"], "left").withColumn("before", F.coalesce("before", F.lit("")))
+
+
+def patch_log(runs: DataFrame, files: DataFrame, config_lines: DataFrame) -> DataFrame:
+    """Each run's four keys with their value before and after, masked.
+
+    Passwords show as ``[REDACTED]`` on both sides; other values have every
+    run secret of at least 8 bytes replaced, in list order.
+    """
     is_pw = F.col("key") == "password"
-    before = F.coalesce(F.col("before"), F.lit(""))
-    return joined.select(
-        "run_id",
-        F.col("ord").cast("int"),
-        "key",
-        F.when(is_pw, F.lit(REDACTED)).otherwise(scrub(before, "secrets", min_bytes=8)).alias("before"),
-        F.when(is_pw, F.lit(REDACTED)).otherwise(scrub(F.col("after"), "secrets", min_bytes=8)).alias("after"),
+    shown = lambda value: F.when(is_pw, F.lit(REDACTED)).otherwise(scrub(value, "secrets", min_bytes=8))
+    return _key_changes(runs, files, config_lines).select(
+        "run_id", F.col("ord").cast("int"), "key", shown("before").alias("before"), shown("after").alias("after")
+    )
+
+
+def changed_keys(runs: DataFrame, files: DataFrame, config_lines: DataFrame) -> DataFrame:
+    """``repo_id, run_id, changed_keys``: how many of the four keys get another value."""
+    differs = F.count_if(~F.col("before").eqNullSafe(F.coalesce("after", F.lit(""))))
+    return _key_changes(runs, files, config_lines).groupBy("repo_id", "run_id").agg(
+        differs.cast("int").alias("changed_keys")
     )
 
 

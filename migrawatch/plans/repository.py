@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migrawatch.operators import build, catalog, changelog, config, fingerprints, layout, naming, similarity
+from migrawatch.operators import build, catalog, changelog, config, fingerprints, layout, naming, objects, similarity
 from migrawatch.sources import changelogs
 from migrawatch.sources.tables import read_table
 
@@ -199,3 +199,14 @@ def role_grant_closure(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_scripts(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of distinct but nearly identical SQL scripts across the fleet."""
     return similarity.near_duplicates(_tree(spark, folder))
+
+
+def build_schema_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables and columns that the migration scripts create, with their types."""
+    return objects.schema_catalog(_tree(spark, folder))
+
+
+def write_schema_catalog(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write the schema catalog as a table; a rerun replaces it."""
+    build_schema_catalog(spark, folder).write.mode("overwrite").parquet(os.path.join(out_dir, "schema_catalog"))
+    return spark.read.parquet(os.path.join(out_dir, "schema_catalog"))

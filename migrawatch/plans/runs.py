@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from migrawatch.functions.text import scrub
 from migrawatch.operators import quantiles
 from migrawatch.operators import runs as R
-from migrawatch.session import complete_versions
+from migrawatch.session import complete_versions, new_shared_folder
+from migrawatch.sources.folders import write_files
 from migrawatch.sources.tables import read_table
 from migrawatch.streaming import events
 
+LOG_HEADER = "#    step                 status   duration\n"
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
@@ -198,7 +201,7 @@ def execution_log_texts(spark: SparkSession, folder: str) -> DataFrame:
     return per_step.groupBy("run_id").agg(F.array_sort(F.collect_list("s")).alias("steps")).select(
         "run_id",
         F.concat(
-            F.lit("#    step                 status   duration\n"),
+            F.lit(LOG_HEADER),
             F.array_join(F.transform("steps", lambda x: x["line"]), "\n"),
             F.lit("\n\n"),
             F.array_join(F.transform("steps", lambda x: x["trace"]), "\n"),
@@ -213,6 +216,39 @@ def write_execution_logs(spark: SparkSession, folder: str, out_dir: str) -> Data
     return spark.read.parquet(os.path.join(out_dir, "execution_logs"))
 
 
+def publish_run_folders(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Give every run its own artifact folder and return the index of all folders.
+
+    Folders lie in ``out_dir/runs``, named by start time and run id, so runs that
+    start in the same second stay apart and publishing again replaces the files of
+    a run. Each holds ``execution.log``, ``report.json`` and, if the checker wrote one,
+    ``script-report/json/validation_report.json``. ``out_dir/index`` lists them with the
+    folder name. Without ``out_dir``, a new folder next to the checkpoints is used.
+    """
+    out_dir = out_dir or new_shared_folder(spark, "run-folders")
+    runs = _t(spark, folder, "runs")
+    reports = _t(spark, folder, "raw_reports").select("run_id", "content").dropDuplicates(["run_id"])
+    label = F.date_format("started_at", "yyyy-MM-dd_HH-mm-ss")
+    named = runs.select("run_id", label.alias("label"), F.concat(label, F.lit("_run-"), "run_id").alias("folder"))
+    logs = named.select("run_id").join(execution_log_texts(spark, folder), "run_id", "left")
+    files = [
+        ("execution.log", logs.select("run_id", F.coalesce("log", F.lit(LOG_HEADER)).alias("content"))),
+        ("report.json", write_run_reports(spark, folder).select("run_id", F.col("document").alias("content"))),
+        ("script-report/json/validation_report.json", reports),
+    ]
+    for name, texts in files:
+        placed = texts.join(named, "run_id").select(F.concat_ws("/", "folder", F.lit(name)).alias("path"), "content")
+        write_files(placed, f"{out_dir}/runs")
+    index = (
+        named.join(named.groupBy("label").agg(F.count("*").alias("same_label")), "label")
+        .join(run_verdicts(spark, folder).select("run_id", "status"), "run_id")
+        .join(reports.select("run_id", F.lit(True).alias("has_checker_report")), "run_id", "left")
+        .fillna(False, ["has_checker_report"])
+    )
+    index.write.mode("overwrite").parquet(f"{out_dir}/index")
+    return spark.read.parquet(f"{out_dir}/index").select("run_id", "label", "same_label", "status", "has_checker_report")
+
+
 def merge_latest_verdicts(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Merge the latest run per repository into a versioned table keyed by ``repo_id``.
 

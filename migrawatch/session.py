@@ -78,6 +78,12 @@ def use_checkpoint_folder(spark: SparkSession) -> None:
     context.setCheckpointDir(named)
 
 
+def new_shared_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder that does not exist yet, next to the checkpoints."""
+    use_checkpoint_folder(spark)
+    return f"{spark.sparkContext._jsc.sc().getCheckpointDir().get()}/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and read it back from the shared checkpoint folder.
 
@@ -95,9 +101,7 @@ def store_step(df: DataFrame) -> DataFrame:
     constraints along, which grow with every round until planning takes longer
     than the work; a stored table starts afresh with its real size.
     """
-    use_checkpoint_folder(df.sparkSession)
-    root = df.sparkSession.sparkContext._jsc.sc().getCheckpointDir().get()
-    path = f"{root}/step-{uuid.uuid4().hex}"
+    path = new_shared_folder(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
