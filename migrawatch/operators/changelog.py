@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from migrawatch.functions.paths import MASTER_DIR, SCHEMA_DIR, directly_in, is_xml, normalize_path
-from migrawatch.session import cut_lineage
+from migrawatch.session import cut_lineage, store_step
 from migrawatch.sources.changelogs import parse_changelog
 
 
@@ -34,22 +34,25 @@ def parsed_files(tree: DataFrame) -> DataFrame:
 def first_tag(tree: DataFrame, master_dir: str = MASTER_DIR) -> DataFrame:
     """First tag of the master's first include, or the reason there is none.
 
+    Only files in the master folder and the included files are parsed. The paths
+    of the latter, one per repository, are stored first, so that Spark knows
+    their size when it looks for them in the tree.
     """
-    files = parsed_files(tree)
     repos = tree.select("repo_id").distinct()
-    m = masters(tree, master_dir)
-    master_parsed = m.join(
-        files.withColumnRenamed("path", "master"), ["repo_id", "master"], "left"
-    ).select("repo_id", "master", F.col("x").alias("mx"))
-    with_target = master_parsed.withColumn(
-        "target", normalize_path(F.try_element_at(F.col("mx.root_includes"), F.lit(1)))
+    heads = parsed_files(tree.where(directly_in("path", master_dir) & is_xml("path")))
+    resolved = store_step(
+        masters(tree, master_dir)
+        .join(heads.withColumnRenamed("path", "master"), ["repo_id", "master"], "left")
+        .select(
+            "repo_id", "master", F.col("x").alias("mx"),
+            normalize_path(F.try_element_at(F.col("x.root_includes"), F.lit(1))).alias("target"),
+        )
     )
-    included = files.where("found").select(
+    wanted = resolved.select("repo_id", F.col("target").alias("path"))
+    included = parsed_files(tree.join(wanted, ["repo_id", "path"], "left_semi")).where("found").select(
         "repo_id", F.col("path").alias("target"), "found", F.col("x").alias("ix")
     )
-    resolved = with_target.join(included, ["repo_id", "target"], "left").select(
-        "repo_id", "master", "mx", "target", "found", "ix"
-    )
+    resolved = resolved.join(included, ["repo_id", "target"], "left")
     reason = (
         F.when(F.col("master").isNull(), "NO_MASTER")
         .when(~F.col("mx.parse_ok"), "BAD_MASTER")

@@ -19,6 +19,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from migrawatch.operators.sequences import rank_by_sort
 from migrawatch.sources.tables import SCHEMAS, table_path
 from migrawatch.streaming.sink import compact, read_current, upsert_batches
 
@@ -28,19 +29,19 @@ USAGE_STEP = "input-check"
 SESSION_GAP_US = 15 * 60 * 1_000_000
 
 
-def stream_path(folder: str, name: str) -> str:
+def stream_path(spark: SparkSession, folder: str, name: str) -> str:
     """A streaming source path for a table: its folder, or a glob naming its file."""
-    path = table_path(folder, name)
-    if os.path.isfile(path):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        return f"{path.toString()[:-1]}[{path.toString()[-1]}]"
+    return path.toString()
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(stream_path(folder, name))
+    return reader.parquet(stream_path(spark, folder, name))
 
 
 # --- step progress -------------------------------------------------------
@@ -218,9 +219,9 @@ def _running_max_before(df: DataFrame, width: int = 1 << 20) -> DataFrame:
 def with_arrival_position(events: DataFrame) -> DataFrame:
     """Add ``pos``: file rank in path order times 2^40 plus the row's index in its file."""
     meta = events.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    files = sorted(r["_file"] for r in meta.select("_file").distinct().collect())
-    rank = F.array_position(F.array(*[F.lit(f) for f in files]), F.col("_file")) - 1
-    return meta.withColumn("pos", rank.cast("long") * F.lit(1 << 40) + F.col("_row")).drop("_file", "_row")
+    ranks = rank_by_sort(meta.select("_file").distinct(), [], [F.col("_file")], "_rank")
+    position = (F.col("_rank") - 1).cast("long") * F.lit(1 << 40) + F.col("_row")
+    return meta.join(ranks, "_file").withColumn("pos", position).drop("_file", "_row", "_rank")
 
 
 # --- stream runners ------------------------------------------------------
