@@ -127,6 +127,12 @@ def find_words(texts: Texts, separators: np.ndarray = WHITE_SPACE) -> Words:
     return Words(starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets))
 
 
+def pick_words(words: Words, chosen: np.ndarray) -> Words:
+    """The words for which ``chosen`` is true."""
+    before = np.concatenate([[0], np.cumsum(chosen)])
+    return Words(words.starts[chosen], words.ends[chosen], before[words.first])
+
+
 _POWERS: list[np.ndarray] = []
 
 
@@ -160,6 +166,12 @@ def word_hashes(texts: Texts, words: Words, table: np.ndarray | None = None) ->
     return _range_hashes(codes[texts.data], words.starts, words.ends)
 
 
+def hashes_of(raw: list[bytes]) -> np.ndarray:
+    """The ``word_hashes`` of words given one by one."""
+    texts = texts_from(raw)
+    return word_hashes(texts, Words(texts.offsets[:-1], texts.offsets[1:], np.arange(len(texts) + 1)))
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` consecutive entries, regardless of text borders."""
     if len(hashes) < size:

@@ -32,6 +32,10 @@ USUAL_SIGNS, USUAL, UNUSUAL = "!*|", 0.5, 4.0
 UNKNOWN, UNKNOWN_LETTER = 12.0, 3.3
 # Longer words are seldom seen twice and are not kept.
 LONGEST_KEPT = 60
+# Longer words are judged one by one.
+LONGEST_TOGETHER = 30
+# So many verdicts on words are kept before starting afresh.
+VERDICTS = 1_000_000
 
 BORDER, OTHER, SYMBOLS = 0, 27, 28
 _CODES = np.full(256, BORDER, np.int64)
@@ -42,6 +46,7 @@ _CODES[128:] = OTHER
 IS_LETTER = arrays.byte_set((ord("a"), ord("z")), (ord("A"), ord("Z")), (0x80, 0xFF))
 _IS_SIGN = np.zeros(256, bool)
 _IS_SIGN[np.frombuffer(SIGNS.encode(), np.uint8)] = True
+_IS_MARK = arrays.byte_set((ord("a"), ord("z"))) | _IS_SIGN
 
 _SIGN, _MARK = f"[{re.escape(SIGNS)}]", f"[a-z{re.escape(SIGNS)}]"
 _SIGNED = re.compile(rf"(?<!{_MARK})(?=[a-z]*+{_SIGN})(?={_SIGN}*+[a-z]){_MARK}++")
@@ -68,28 +73,35 @@ def character_model(counts: np.ndarray) -> np.ndarray:
     return -np.log(three / three.sum(2, keepdims=True))
 
 
-def suspicious(texts: arrays.Texts) -> np.ndarray:
-    """Which texts hold a sign next to a letter, two equal letters in a row or lone letters in a row."""
+def spaced_out(texts: arrays.Texts) -> np.ndarray:
+    """Which texts hold three lone letters or signs in a row."""
     found = np.zeros(len(texts), bool)
-    data = arrays.LOWER[texts.data]
-    if len(data) < 3:
-        return ~found
-    letter = IS_LETTER[data]
-    mark = letter | _IS_SIGN[data]
-    hit = np.zeros(len(data), bool)
-    hit[1:] = _IS_SIGN[data[:-1]] & letter[1:]
-    hit[:-1] |= letter[:-1] & _IS_SIGN[data[1:]]
-    hit[1:] |= letter[1:] & (data[1:] == data[:-1])
-    lone = mark.copy()
-    lone[1:] &= ~mark[:-1]
-    lone[:-1] &= ~mark[1:]
-    lone = np.flatnonzero(lone)
+    words = arrays.find_words(texts, ~_IS_MARK)
+    lone = words.starts[words.ends - words.starts == 1]
     near = np.diff(lone) <= 3
-    hit[lone[2:][near[1:] & near[:-1]]] = True
-    found[np.searchsorted(texts.offsets, np.flatnonzero(hit), side="right") - 1] = True
+    found[np.searchsorted(texts.offsets, lone[2:][near[1:] & near[:-1]], side="right") - 1] = True
     return found
 
 
+def signed_words(texts: arrays.Texts) -> arrays.Words:
+    """Runs of letters and signs that hold both."""
+    words = arrays.find_words(texts, ~_IS_MARK)
+    signs = np.concatenate([[0], np.cumsum(_IS_SIGN[texts.data])])
+    count = signs[words.ends] - signs[words.starts]
+    return arrays.pick_words(words, (count > 0) & (count < words.ends - words.starts))
+
+
+def stretched_words(texts: arrays.Texts) -> arrays.Words:
+    """Runs of letters in which one follows itself; other characters than ASCII count as letters."""
+    words, data = arrays.find_words(texts, ~IS_LETTER), texts.data
+    again = np.zeros(len(data) + 1, np.int64)
+    # Longer characters repeat at the distance of their length.
+    for size, first in ((1, ord("a")), (2, 0xC0), (3, 0xE0), (4, 0xF0)):
+        again[1:-size] += (data[size:] == data[:-size]) & (data[size:] >= first)
+    again = np.cumsum(again)
+    return arrays.pick_words(words, again[words.ends] > again[words.starts])
+
+
 class Restorer:
     """Restores disguised words.
 
@@ -100,11 +112,15 @@ class Restorer:
         total = sum((words or {}).values())
         self.words = {word: math.log(total / count) for word, count in (words or {}).items()}
         self.longest = max(map(len, self.words), default=0)
+        self.costs = model
+        self.known = np.sort(arrays.hashes_of([word.encode() for word in self.words]))
+        self.verdicts: dict[int, bool] = {}
+        self.plain: set[str] = set()
         self.model = model.tolist()
         # Two paths share their context after two more letters. One that lies further
         # behind than these can cost will never be the best.
         self.reach = 2 * float(model.max())
-        self.decode_kept = lru_cache(maxsize=50_000)(self.decode)
+        self.decode_kept = lru_cache(maxsize=100_000)(self.decode)
 
     def decode(self, word: str) -> str:
         """The likeliest reading of ``word``, in which blanks stand between spaced-out letters."""
@@ -172,7 +188,7 @@ class Restorer:
         return " ".join(reversed(found))
 
     def _read(self, found: re.Match) -> str:
-        if found[0].strip(USUAL_SIGNS) in self.words:
+        if found[0] in self.plain or found[0].strip(USUAL_SIGNS) in self.words:
             return found[0]
         for table in _PLAIN:
             if (plain := found[0].translate(table)) in self.words:
@@ -185,6 +201,84 @@ class Restorer:
         read = self.decode_kept(word) if len(word) <= LONGEST_KEPT else self.decode(word)
         return self.split(read.replace(" ", "")) if " " in word and self.words else read
 
+    def plain_is_best(self, words: list[bytes]) -> np.ndarray:
+        """Whether ``decode`` leaves each word of equally many letters from a to z as it is.
+
+        The same search as in ``decode`` for many words at once, without their readings.
+        Without signs, a path is known by the places of the last two letters it kept.
+        """
+        letters = np.frombuffer(b"".join(words), np.uint8).reshape(len(words), -1).astype(np.int64) - 96
+        size = letters.shape[1]
+        same = np.zeros((len(words), size + 1), bool)
+        same[:, 1:size] = letters[:, 1:] == letters[:, :-1]
+        dropped = np.full((len(words), size), DROPPED)
+        dropped[same[:, :size]] = DOUBLED
+        # The second of two equal letters is part of a longer run if the pair before or behind it is equal too.
+        longer = same[:, :size] & same[:, 1:]
+        longer[:, 1:] |= same[:, 1:size] & same[:, : size - 1]
+        dropped[longer] = REPEATED
+        skipped = np.concatenate([np.zeros((len(words), 1)), np.cumsum(dropped, axis=1)], axis=1)
+
+        costs = self.costs.ravel()
+        codes = np.pad(letters, ((0, 0), (1, 1)), constant_values=BORDER)
+        # best[last][:, i]: the cheapest path that kept the letters at i and last; place 0 is the border.
+        best, contexts = [np.zeros((len(words), 1))], [np.zeros((len(words), 1), np.int64)]
+        for new in range(1, size + 2):
+            code = codes[:, new, None]
+            ways = [
+                (best[last] + costs[contexts[last] + code]).min(1) + skipped[:, new - 1] - skipped[:, last]
+                for last in range(new)
+            ]
+            best.append(np.stack(ways, axis=1))
+            contexts.append((codes[:, :new] * SYMBOLS + code) * SYMBOLS)
+        before = np.pad(codes, ((0, 0), (1, 0)), constant_values=BORDER)
+        plain = self.costs[before[:, :-2], codes[:, :-1], codes[:, 1:]].sum(1)
+        # The first way keeps no letter at all.
+        return plain <= best[-1][:, 1:].min(1) + 1e-9
+
+    def changes(self, texts: arrays.Texts, words: arrays.Words, pattern: re.Pattern) -> np.ndarray:
+        """Which texts hold one of the given words that ``pattern`` finds and reading it changes."""
+        hashes, owner = arrays.word_hashes(texts, words), words.owner()
+        unknown = ~arrays.find_sorted(self.known, hashes)[1]
+        hashes, owner, starts, ends = hashes[unknown], owner[unknown], words.starts[unknown], words.ends[unknown]
+        distinct, at, back = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.verdicts) > VERDICTS:
+            self.verdicts.clear()
+            self.plain.clear()
+        data, by_length, others = texts.data.tobytes(), {}, []
+        for key, start, end in zip(distinct.tolist(), starts[at].tolist(), ends[at].tolist()):
+            if key not in self.verdicts:
+                word = data[start:end]
+                together = word.isalpha() and len(word) <= LONGEST_TOGETHER
+                (by_length.setdefault(len(word), []) if together else others).append((key, word))
+        for group in by_length.values():
+            for low in range(0, len(group), 2000):
+                keys, plain = zip(*group[low : low + 2000])
+                stays = self.plain_is_best(plain)
+                self.verdicts.update(zip(keys, (~stays).tolist()))
+                self.plain.update(word.decode() for word, same in zip(plain, stays.tolist()) if same)
+        for key, word in others:
+            word = word.decode("utf-8", "replace")
+            self.verdicts[key] = pattern.sub(self._read, word) != word
+        changed = np.array([self.verdicts[key] for key in distinct.tolist()], bool)
+        found = np.zeros(len(texts), bool)
+        found[owner[changed[back]]] = True
+        return found
+
+    def restore_all(self, texts: list[str]) -> list[str]:
+        """``restore`` for many texts. Words are judged once each, and only texts that change are rewritten."""
+        texts = [text.lower() for text in texts]
+        flat = arrays.texts_from([text.encode() for text in texts])
+        spaced = spaced_out(flat)
+        signed = self.changes(flat, signed_words(flat), _SIGNED)
+        stretched = self.changes(flat, stretched_words(flat), _STRETCHED)
+        for at in np.flatnonzero(spaced | signed | stretched).tolist():
+            if spaced[at] or signed[at]:
+                texts[at] = self.restore(texts[at])
+            else:
+                texts[at] = _STRETCHED.sub(self._read, texts[at])
+        return texts
+
     def restore(self, text: str) -> str:
         """Lower-cased ``text`` with disguised words in plain letters."""
         text = _SPACED.sub(self._read, text.lower())

@@ -94,7 +94,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> np.
     """Weights learned from ``labels`` (``doc_id``, ``label``: 1 for good) of about ``limit`` documents at most.
 
     The updates depend on their order, so one task reads this bounded sample in
-    the order of a hash of the ids.
+    the order of a hash of the ids. Without labels all weights are zero.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +110,8 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> np.
         )
 
     sample = labelled_texts(docs, labels, limit).repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
-    return np.frombuffer(sample.mapInArrow(run, "weights binary").first()["weights"], np.float32)
+    learned = sample.mapInArrow(run, "weights binary").first()
+    return np.frombuffer(learned["weights"], np.float32) if learned else np.zeros(WEIGHTS + 1, np.float32)
 
 
 def score_texts(texts: arrays.Texts, weights: np.ndarray) -> np.ndarray:

@@ -14,6 +14,11 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def highest_hash(limit: int, rows: int) -> int:
+    """The 64-bit hash up to which about ``limit`` of ``rows`` rows lie, or the highest if there are fewer."""
+    return min((1 << 63) - 1, limit * (1 << 64) // max(1, rows) - (1 << 63))
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` for about ``limit`` labelled documents, or all if fewer.
 
@@ -22,8 +27,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROW
     is bounded, so they are sent to every task rather than shuffling texts.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int")).dropna()
-    share = min(1.0, limit / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = known.where(F.xxhash64("doc_id") <= highest_hash(limit, known.count()))
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
     return texts.join(F.broadcast(known), "doc_id")
