@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from migrawatch.functions.paths import is_sql
+from migrawatch.functions.paths import INPUT_DIR, is_sql
 from migrawatch.functions.text import sha256_hex, utf8_length
 
 _OUT = "repo_id long, fingerprint string"
@@ -98,3 +98,28 @@ def duplicate_scripts(tree: DataFrame) -> DataFrame:
         .where(F.col("files") >= 2)
         .select("sha256", F.col("files").cast("long"), F.col("repos").cast("long"), F.col("n_bytes").cast("long"))
     )
+
+
+def edited_scripts(tree: DataFrame, manifest: DataFrame, input_dir: str = INPUT_DIR) -> DataFrame:
+    """Migration scripts of the last snapshot that no longer lie unchanged at their path.
+
+    ``change`` is EDITED, RENAMED (``new_path`` is the least new path with the old
+    content) or REMOVED.
+    """
+    is_script = F.col("path").startswith(input_dir) & is_sql("path")
+    current = (
+        tree.where(is_script).select("repo_id", "path", sha256_hex("content").alias("hash"))
+        .dropDuplicates(["repo_id", "path"])
+    )
+    old = manifest.where(is_script).select("repo_id", "path", "sha256").dropDuplicates(["repo_id", "path"])
+    moved = (
+        current.join(old, ["repo_id", "path"], "left_anti")
+        .groupBy("repo_id", F.col("hash").alias("sha256"))
+        .agg(F.min("path").alias("new_path"))
+    )
+    here = current.withColumn("here", F.lit(True))
+    gone = old.join(here, ["repo_id", "path"], "left").where(~F.col("sha256").eqNullSafe(F.col("hash")))
+    change = F.when(F.col("here"), "EDITED").when(F.col("new_path").isNotNull(), "RENAMED").otherwise("REMOVED")
+    return gone.join(moved, ["repo_id", "sha256"], "left").select(
+        "repo_id", "path", change.alias("change"), F.when(F.col("here").isNull(), F.col("new_path")).alias("new_path")
+    )

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migrawatch.operators import build, catalog, changelog, config, fingerprints, layout, naming, objects, similarity
+from migrawatch.operators import build, catalog, changelog, config, facts, fingerprints, layout, naming, objects, similarity
+from migrawatch.session import new_shared_folder
 from migrawatch.sources import changelogs
 from migrawatch.sources.tables import read_table
 
@@ -210,3 +211,27 @@ def write_schema_catalog(spark: SparkSession, folder: str, out_dir: str) -> Data
     """Write the schema catalog as a table; a rerun replaces it."""
     build_schema_catalog(spark, folder).write.mode("overwrite").parquet(os.path.join(out_dir, "schema_catalog"))
     return spark.read.parquet(os.path.join(out_dir, "schema_catalog"))
+
+
+def edited_migrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Migration scripts edited, renamed or removed since the last snapshot."""
+    return fingerprints.edited_scripts(_tree(spark, folder), read_table(spark, folder, "file_manifest"))
+
+
+def refresh_script_facts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Schema, roles and lint violations per distinct script content, with the files that hold it.
+
+    ``store`` keeps the facts between runs, so that only new contents are read.
+    Without it, a new folder next to the checkpoints is used. ``is_new`` marks
+    contents that the last snapshot of the trees lacks.
+    """
+    files = _files(spark, folder)
+    known = facts.refresh_facts(spark, files, store or new_shared_folder(spark, "script-facts"))
+    held = facts.sql_contents(files).select("repo_id", "origin", "path", "sha256").distinct()
+    before = read_table(spark, folder, "file_manifest").select("sha256", F.lit(False).alias("is_new")).distinct()
+    return (
+        held.groupBy("sha256").agg(F.count("*").alias("files"))
+        .join(known, "sha256")
+        .join(before, "sha256", "left")
+        .select("sha256", "files", F.coalesce("is_new", F.lit(True)).alias("is_new"), "schema_name", "roles", "violations")
+    )
