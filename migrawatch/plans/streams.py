@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from migrawatch.session import new_shared_folder
 from migrawatch.sources.tables import read_table
+from migrawatch.streaming import alerts
 from migrawatch.streaming import events as ev
 from migrawatch.streaming import logs
 
@@ -55,3 +57,9 @@ def late_event_audit(spark: SparkSession, folder: str) -> DataFrame:
 def stream_scrub_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Every command log once, scrubbed of its run's secrets."""
     return logs.scrubbed_logs(read_table(spark, folder, "command_logs"), read_table(spark, folder, "runs"))
+
+
+def alert_overdue_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Steps that ran, or still run, longer than their limit, from a stream over all events so far."""
+    out_dir = new_shared_folder(spark, "overdue-steps")
+    return alerts.run_overdue_alerts(spark, folder, out_dir, f"{out_dir}/progress")
