@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migrawatch.operators import build, catalog, changelog, config, facts, fingerprints, layout, naming, objects, similarity
+from migrawatch.operators import (
+    build, catalog, changelog, config, dependencies, facts, fingerprints, layout, naming, objects, similarity,
+)
 from migrawatch.session import new_shared_folder
 from migrawatch.sources import changelogs
 from migrawatch.sources.tables import read_table
@@ -213,6 +215,16 @@ def write_schema_catalog(spark: SparkSession, folder: str, out_dir: str) -> Data
     return spark.read.parquet(os.path.join(out_dir, "schema_catalog"))
 
 
+def rollback_leftovers(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects that migration scripts create and their rollbacks leave behind."""
+    return dependencies.rollback_leftovers(_files(spark, folder))
+
+
+def check_script_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables that scripts use before, or without, any script creating them."""
+    return dependencies.script_order_problems(layout.overlaid_tree(_files(spark, folder)))
+
+
 def edited_migrations(spark: SparkSession, folder: str) -> DataFrame:
     """Migration scripts edited, renamed or removed since the last snapshot."""
     return fingerprints.edited_scripts(_tree(spark, folder), read_table(spark, folder, "file_manifest"))
