@@ -99,13 +99,14 @@ def _packed(docs: DataFrame, size: int) -> DataFrame:
                 [
                     pa.array(least.view(np.int64)),
                     rows.column("doc_id").take(pa.array(row)),
+                    rows.column("version").take(pa.array(row)),
                     pa.array(starts - words.first[row]),
                     pa.array([whole[a:b] for a, b in zip(low, high)], pa.binary()),
                 ],
-                ["minimiser", "doc_id", "start", "packed"],
+                ["minimiser", "doc_id", "version", "start", "packed"],
             )
 
-    return docs.mapInArrow(run, "minimiser long, doc_id long, start long, packed binary")
+    return docs.mapInArrow(run, "minimiser long, doc_id long, version long, start long, packed binary")
 
 
 def later_windows(rows: pa.RecordBatch, size: int) -> pa.RecordBatch:
@@ -130,9 +131,10 @@ def later_windows(rows: pa.RecordBatch, size: int) -> pa.RecordBatch:
     opens = np.ones(len(row), bool)
     opens[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)
     closes = np.append(opens[1:], True) if len(row) else opens
+    held = pa.array(row[opens])
     return pa.RecordBatch.from_arrays(
-        [pa.array(rows.column("doc_id").to_numpy()[row[opens]]), pa.array(start[opens]), pa.array(start[closes] + size)],
-        ["doc_id", "low", "high"],
+        [rows.column("doc_id").take(held), rows.column("version").take(held), pa.array(start[opens]), pa.array(start[closes] + size)],
+        ["doc_id", "version", "low", "high"],
     )
 
 
@@ -158,7 +160,7 @@ def _compare_buckets(packed: DataFrame, size: int) -> DataFrame:
         packed.where("doc_id IS NOT NULL")
         .repartition("minimiser")
         .sortWithinPartitions("minimiser")
-        .mapInArrow(run, "doc_id long, low long, high long")
+        .mapInArrow(run, "doc_id long, version long, low long, high long")
     )
 
 
@@ -174,23 +176,31 @@ def _compare_windows(docs: DataFrame, size: int) -> DataFrame:
             digests = [arrays.window_hashes(x, size)[at].view(np.int64) for x in (hashes, arrays.mix(hashes))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(digests[0]), pa.array(digests[1]),
-                 rows.column("doc_id").take(pa.array(row)), pa.array(at - words.first[row])],
-                ["a", "b", "doc_id", "low"],
+                 rows.column("doc_id").take(pa.array(row)), rows.column("version").take(pa.array(row)),
+                 pa.array(at - words.first[row])],
+                ["a", "b", "doc_id", "version", "low"],
             )
 
-    windows = docs.mapInArrow(run, "a long, b long, doc_id long, low long")
+    windows = docs.mapInArrow(run, "a long, b long, doc_id long, version long, low long")
     first = windows.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"))
     return windows.join(first, ["a", "b"]).where("doc_id > first_id").select(
-        "doc_id", "low", (F.col("low") + size).alias("high")
+        "doc_id", "version", "low", (F.col("low") + size).alias("high")
     )
 
 
+def _versions(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``version``, which tells texts of one ``doc_id`` apart."""
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("version"))
+
+
 def repeated_ranges(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id`` and ``ranges``, the word ranges whose windows occur in a smaller ``doc_id``.
+    """``doc_id``, ``version`` and ``ranges``, the word ranges whose windows occur in a smaller ``doc_id``.
 
-    Documents without such a window are absent. Ranges may overlap.
+    ``version`` is a hash of the text. Texts without such a window are absent.
+    Ranges may overlap.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = _versions(docs)
     minimisers = _minimisers(texts, window_words)
     shared = minimisers.groupBy("minimiser").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("size")
@@ -207,7 +217,7 @@ def repeated_ranges(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFr
     overfull = shared.where(F.col("size") > BUCKET_ROWS)
     if not overfull.isEmpty():
         found = found.union(_compare_windows(with_wanted(overfull), window_words))
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    return found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
 
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -217,9 +227,9 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     occurs in a document with a smaller ``doc_id``. All windows are judged on
     the texts as given. Returns ``doc_id``, ``text`` (remaining words joined by
     single spaces), ``n_words`` (before) and ``n_removed``. Null texts have no
-    words and become empty. Rows without a ``doc_id`` lose nothing, nor do
-    repeated rows of one ``doc_id`` lose words to each other. Other columns are
-    ignored.
+    words and become empty. Rows without a ``doc_id`` lose nothing. Rows of one
+    ``doc_id`` lose no words to each other, and each is judged by its own text.
+    Other columns are ignored.
     """
 
     @F.arrow_udf("text string, n_words long, n_removed long")
@@ -242,10 +252,9 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
             ["text", "n_words", "n_removed"],
         )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ranges = repeated_ranges(docs, window_words)
     return (
-        texts.join(ranges, "doc_id", "left")
+        _versions(docs).join(ranges, ["doc_id", "version"], "left")
         .select("doc_id", without("text", "ranges").alias("rest"))
         .select("doc_id", "rest.*")
     )

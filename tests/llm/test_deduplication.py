@@ -157,6 +157,16 @@ def test_repeated_passages_go(make_docs, monkeypatch, bucket_rows):
     assert [found[i][0] for i in range(len(texts))] == plain_removal(texts, 8)
 
 
+@pytest.mark.parametrize("bucket_rows", [1, repeats.BUCKET_ROWS])
+def test_texts_of_one_id_are_judged_apart(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(repeats, "BUCKET_ROWS", bucket_rows)
+    rows = [(1, "a b c d"), (2, "x y z a b c d"), (2, "b c d"), (2, "b c d"), (2, "x y z"), (2, None), (3, "x y z q")]
+    left = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 3)
+    assert sorted((r["doc_id"], r["text"], r["n_removed"]) for r in left.collect()) == [
+        (1, "a b c d", 0), (2, "", 0), (2, "", 3), (2, "", 3), (2, "x y z", 0), (2, "x y z", 4), (3, "q", 3),
+    ]
+
+
 def test_repeated_passages_of_odd_rows(odd_docs, no_docs):
     left = repeats.remove_repeats(odd_docs, 3)
     found = by_id(left, "text", "n_words", "n_removed")
