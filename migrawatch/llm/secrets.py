@@ -2,8 +2,8 @@
 
 A text is scanned as it stands. Encoded parts (URL escapes, Unicode escapes,
 base64, and zlib or gzip data inside base64) become texts of their own, which
-are scanned and searched for further encoded parts until none is new. Every
-decoded character remembers the original characters it came from, so a finding
+are scanned and searched for further encoded parts until none is new. Large
+packed data is unpacked and scanned chunk by chunk. Every decoded character remembers the original characters it came from, so a finding
 at any depth has a span in the original text.
 """
 
@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
+from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -36,8 +39,10 @@ UNICODE_ESCAPE = re.compile(r"(\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
 LINE = re.compile(r"[A-Za-z0-9+/_-]++={0,2}")
-# Data that unpacks to more than this is left packed, as a guard against bombs.
-MAX_UNPACKED = 16 << 20
+# Packed data is scanned in chunks of this many bytes. Each one repeats the end of the
+# one before, so that a secret or encoded run up to that length is whole in one of them.
+CHUNK = 8 << 20
+OVERLAP = 1 << 20
 
 
 class Layer(NamedTuple):
@@ -80,15 +85,32 @@ def _percent(run: str) -> str:
     return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        unpacker = zlib.decompressobj(47)
+def _encoding(data: bytes) -> str:
+    """UTF-16 if every other of the first bytes is mostly zero, as in Latin text; else UTF-8."""
+    start = data[:1024]
+    for first, name in ((1, "utf-16-le"), (0, "utf-16-be")):
+        if 4 * start[first::2].count(0) > len(start) and not start[1 - first :: 2].count(0):
+            return name
+    return "utf-8"
+
+
+def _unpacked(data: bytes) -> Iterator[str]:
+    """The text in zlib or gzip data, in overlapping chunks, up to the first damaged place."""
+    if data[:2] != b"\x1f\x8b" and data[:1] != b"\x78":
+        return
+    unpacker, decoder, text = zlib.decompressobj(47), None, ""
+    while not unpacker.eof:
         try:
-            plain = unpacker.decompress(data, MAX_UNPACKED)
-        except zlib.error:
-            return None
-        return plain if unpacker.eof else None
-    return None
+            plain = unpacker.decompress(data, CHUNK)
+            decoder = decoder or codecs.getincrementaldecoder(_encoding(plain))()
+            new = decoder.decode(plain)
+        except (zlib.error, UnicodeDecodeError):
+            return
+        if not plain:
+            return
+        text = text[-OVERLAP:] + new
+        yield text
+        data = unpacker.unconsumed_tail
 
 
 def _joined(layer: Layer, spans: list[tuple[int, int]]) -> Layer:
@@ -118,48 +140,55 @@ def _wrapped(layer: Layer, found: re.Match) -> list[Layer]:
     return runs
 
 
-def _from_base64(layer: Layer, wrapped: bool = False) -> Layer | None:
+def _from_base64(layer: Layer, wrapped: bool = False) -> Iterator[Layer]:
     """What a layer of base64 stands for; a ``wrapped`` one may end in a word that is not part of it."""
     run = layer.text.rstrip("=")
     if len(run) % 4 == 1:
         if not wrapped:
-            return None
+            return
         run = run[:-1]
     try:
         data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
     except binascii.Error:
-        return None
-    plain = _unpacked(data)
+        return
+    last = len(layer.text) - 1
+    packed = False
+    for text in _unpacked(data):
+        packed = True
+        yield Layer(text, np.broadcast_to(layer.starts[0], len(text)), np.broadcast_to(layer.ends[last], len(text)))
+    if packed:
+        return
+    encoding = _encoding(data)
     try:
-        text = (data if plain is None else plain).decode("utf-8")
+        text = data.decode(encoding)
     except UnicodeDecodeError as error:
-        if not wrapped or plain is not None:
-            return None
-        text = data[: error.start].decode()
-    if not text:
-        return None
-    last = len(layer.text) - 1
-    if plain is not None:
-        return Layer(text, np.full(len(text), layer.starts[0]), np.full(len(text), layer.ends[last]))
-    # Three bytes come from four characters.
-    widths = np.array([len(character.encode()) for character in text])
-    after = np.cumsum(widths)
-    starts = layer.starts[(after - widths) // 3 * 4]
-    ends = layer.ends[np.minimum(-(-after // 3) * 4 - 1, last)]
-    return Layer(text, starts, ends)
-
-
-def decoded_parts(layer: Layer) -> list[Layer]:
-    """Everything in a layer that decodes to text."""
-    found = []
+        if not wrapped:
+            return
+        text = data[: error.start].decode(encoding)
+    if text:
+        # Three bytes come from four characters.
+        widths = np.array([len(character.encode(encoding)) for character in text])
+        after = np.cumsum(widths)
+        yield Layer(text, layer.starts[(after - widths) // 3 * 4], layer.ends[np.minimum(-(-after // 3) * 4 - 1, last)])
+
+
+def decoded_parts(layer: Layer) -> Iterator[Layer]:
+    """Everything in a layer that decodes to text, one part at a time."""
     if "%" in layer.text:
-        found.append(_rewritten(layer, ESCAPE, _percent))
+        yield _rewritten(layer, ESCAPE, _percent)
     if "\\" in layer.text:
         character = lambda escape: chr(int(escape[2:], 16))
-        found.append(_rewritten(layer, UNICODE_ESCAPE, character))
-    found += [_from_base64(_joined(layer, [m.span()])) for m in BASE64.finditer(layer.text)]
-    found += [_from_base64(run, True) for m in WRAPPED.finditer(layer.text) for run in _wrapped(layer, m)]
-    return [part for part in found if part is not None]
+        yield _rewritten(layer, UNICODE_ESCAPE, character)
+    for run in BASE64.finditer(layer.text):
+        yield from _from_base64(_joined(layer, [run.span()]))
+    for runs in WRAPPED.finditer(layer.text):
+        for run in _wrapped(layer, runs):
+            yield from _from_base64(run, True)
+
+
+def _mark(text: str, start: int) -> tuple[bytes, int]:
+    """Tells layers apart without keeping their texts."""
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest(), start
 
 
 def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -169,16 +198,20 @@ def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str,
     deep = list(plain)
     if "%" in text or "\\" in text or BASE64.search(text):
         positions = np.arange(len(text) + 1)
-        waiting = [Layer(text, positions[:-1], positions[1:])]
-        seen = {(text, 0)}
+        # Each entry yields the parts of one layer; a part is read to its end before the next.
+        waiting = [decoded_parts(Layer(text, positions[:-1], positions[1:]))]
+        seen = {_mark(text, 0)}
         while waiting:
-            for part in decoded_parts(waiting.pop()):
-                # The same text at the same place has been scanned already.
-                if not part.text or (key := (part.text, int(part.starts[0]))) in seen:
-                    continue
-                seen.add(key)
-                deep += [(kind, int(part.starts[a]), int(part.ends[b - 1])) for kind, a, b in find_plain(part.text)]
-                waiting.append(part)
+            part = next(waiting[-1], None)
+            if part is None:
+                waiting.pop()
+                continue
+            # The same text at the same place has been scanned already.
+            if not part.text or (mark := _mark(part.text, int(part.starts[0]))) in seen:
+                continue
+            seen.add(mark)
+            deep += [(kind, int(part.starts[a]), int(part.ends[b - 1])) for kind, a, b in find_plain(part.text)]
+            waiting.append(decoded_parts(part))
     return order(plain), order(deep)
 
 
