@@ -8,12 +8,13 @@ there are. Word positions lead back to the original text.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +51,12 @@ def build_automaton(windows: dict[str, tuple]) -> ahocorasick.Automaton:
     return automaton
 
 
+@lru_cache(maxsize=2)
+def _automaton_of(part: Broadcast) -> ahocorasick.Automaton:
+    """The automaton of a sent part; a worker keeps it from one batch to the next."""
+    return build_automaton(part.value)
+
+
 def matches(text: bytes, automaton: ahocorasick.Automaton) -> tuple[int, list[tuple[int, int]], set]:
     """The number of words, merged word ranges that are hit, and the items found."""
     words = normal_words(text)
@@ -121,7 +128,7 @@ def contamination(
     def search(raw: list[bytes]) -> list[tuple[int, list[tuple[int, int]], set]]:
         total = [(len(normal_words(text)), [], set()) for text in raw] if len(automata) != 1 else None
         for part in automata:
-            automaton = build_automaton(part.value)
+            automaton = _automaton_of(part)
             new = [matches(text, automaton) for text in raw]
             if total is None:
                 return new

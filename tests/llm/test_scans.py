@@ -46,6 +46,9 @@ encoded = lambda data: base64.b64encode(data if isinstance(data, bytes) else dat
     encoded(encoded(encoded(PLAIN))),
     encoded(gzip.compress(PLAIN.encode())),
     encoded(f"\ufeffuser: me\r\n{PLAIN}\r\n"),
+    encoded(PLAIN.encode("utf-16")),
+    encoded(PLAIN.encode("utf-16-be")),
+    encoded(gzip.compress(PLAIN.encode("utf-16-le"))),
     "".join(f"\\u{ord(c):04x}" for c in PLAIN),
 ])
 def test_hidden_secrets_keep_their_place(hidden):
@@ -68,6 +71,23 @@ def test_secrets_across_escapes_and_line_ends(hidden):
     assert any(kind == "assign" and 7 <= start < end <= 7 + len(hidden) for kind, start, end in found)
 
 
+@pytest.mark.parametrize("place", [0, 990, 5_000, 19_970])
+def test_large_packed_data_is_scanned_whole(monkeypatch, place):
+    monkeypatch.setattr(secrets, "CHUNK", 1000)
+    monkeypatch.setattr(secrets, "OVERLAP", 100)
+    filler = "é " * 10_000
+    hidden = encoded(gzip.compress((filler[:place] + f" {encoded(PLAIN)} " + filler[place:]).encode()))
+    _, found = secrets.find_secrets(f"before {hidden} after")
+    assert ("assign", 7, 7 + len(hidden)) in found
+
+
+def test_damaged_packed_data_is_scanned_up_to_the_damage():
+    packed = gzip.compress(PLAIN.encode() + b" " + random.Random(2).randbytes(3000).hex(" ").encode())
+    for data in (packed[: len(packed) // 2], packed[:-8]):
+        _, found = secrets.find_secrets(encoded(data))
+        assert [kind for kind, _, _ in found if kind == "assign"]
+
+
 def test_plain_secrets_and_near_misses():
     text = "password=abc token = 'abcdef' AKIA" + "A1" * 8 + " AKIA12 " + "0af" * 8 + " ſecret=abcdef"
     plain, found = secrets.find_secrets(text)
