@@ -1,9 +1,9 @@
 """Quality scores from a logistic regression over hashed word n-grams.
 
-Every word counts twice: as it stands, and as its outline, in which runs of
-letters, digits or equal signs are one character and which notes whether one of
-the two words before is the same. Outlines let the model judge words it has
-never seen. All n-grams are hashed into one weight vector, learned with
+N-grams of one to three words count twice: as they stand, and as outlines, in
+which runs of letters, digits or equal signs are one character and which note
+whether one of the two words before is the same. Outlines let the model judge
+words it has never seen. All n-grams are hashed into one weight vector, learned with
 follow-the-regularised-leader updates, so that a score is a sparse dot product.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from migrawatch.llm import arrays
 from migrawatch.llm.samples import TRAINING_ROWS, labelled_texts
 
-WEIGHTS = 1 << 18
+WEIGHTS = 1 << 20
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.1
 
 _OUTLINE = np.arange(256, dtype=np.uint8)
@@ -51,11 +51,12 @@ def ngrams(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
         same = np.zeros(len(hashes), bool)
         same[back:] = (hashes[back:] == hashes[:-back]) & (owner[back:] == owner[:-back])
         shapes[same] ^= np.uint64(back)
-    found, owners = [hashes], [owner]
+    found, owners = [], []
     for size in (1, 2, 3):
         inside = arrays.within_text(words, size)
-        found.append(arrays.window_hashes(shapes, size)[inside])
-        owners.append(owner[: len(inside)][inside])
+        for parts in (hashes, arrays.mix(shapes)):
+            found.append(arrays.window_hashes(parts, size)[inside])
+            owners.append(owner[: len(inside)][inside])
     return (np.concatenate(found) % np.uint64(WEIGHTS)).astype(np.int64), np.concatenate(owners)
 
 
