@@ -2,11 +2,12 @@
 
 Fixed rules reject very short texts and texts that mostly repeat themselves.
 Further measures reject what lies above a cutoff, and each language has its own
-cutoffs. They are certified on labelled documents: a cutoff counts only if an
-exact binomial test shows that it rejects at most ``MAX_REJECTED`` of the good
-documents. The error probability ``ERROR`` is shared among all languages and
-measures. Within one measure the cutoffs are tested from the loosest on until
-one fails, which needs no further correction.
+cutoffs. One half of the labelled documents chooses them and ranks the measures
+by their use. The other half certifies them: an exact binomial test must show
+that all measures together reject at most ``MAX_REJECTED`` of a language's good
+documents. Measures join one by one, in their rank, until a test fails. Such an
+order needs no correction, so the error probability ``ERROR`` is shared among
+the languages alone.
 """
 
 from __future__ import annotations
@@ -113,8 +114,8 @@ def spares_good(rejected: int, good: int, share: float, error: float) -> bool:
     return total <= error
 
 
-def certified_cutoff(good: np.ndarray, bad: np.ndarray, share: float, error: float) -> int | None:
-    """The most useful certified cutoff from the numbers of labelled documents at each step."""
+def useful_cutoff(good: np.ndarray, bad: np.ndarray, share: float, error: float) -> tuple[float, int] | None:
+    """The gain and place of the most useful safe cutoff, from the labelled documents at each step."""
     total = int(good.sum())
     best, gain = None, 0.0
     for cutoff in range(len(good) - 2, -1, -1):
@@ -123,31 +124,77 @@ def certified_cutoff(good: np.ndarray, bad: np.ndarray, share: float, error: flo
             break
         value = bad[cutoff + 1 :].sum() / max(1, bad.sum()) - 10 * lost / total
         if value > gain + 1e-12:
-            best, gain = cutoff, value
+            best, gain = (float(value), cutoff), value
     return best
 
 
+def certified_measures(rejected: list[int], good: int, share: float, error: float) -> int:
+    """How many measures may reject together.
+
+    ``rejected`` holds, for each measure in its rank, the good documents that it
+    rejects and no measure before it does.
+    """
+    total = 0
+    for count, new in enumerate(rejected):
+        total += new
+        if not spares_good(total, good, share, error):
+            return count
+    return len(rejected)
+
+
+def _above(cutoffs: dict[str, list[tuple[str, int]]], rejects) -> Column:
+    """For each row, what ``rejects`` makes of its language's cutoffs; null for other languages.
+
+    Languages and cutoffs are few: at most one per measure and language.
+    """
+    chosen = F.lit(None)
+    for lang, own in sorted(cutoffs.items(), key=str):
+        chosen = F.when(F.col("lang").eqNullSafe(F.lit(lang)), rejects(own)).otherwise(chosen)
+    return chosen
+
+
+def _first_rejecting(own: list[tuple[str, int]]) -> Column:
+    """The rank of the first measure that rejects a row, or the number of measures."""
+    return F.coalesce(*[F.when(F.col(name) > cutoff, i) for i, (name, cutoff) in enumerate(own)], F.lit(len(own)))
+
+
 def learn_cutoffs(
     measured: DataFrame, labels: DataFrame, max_rejected: float = MAX_REJECTED, error: float = ERROR
-) -> dict[tuple[str | None, str], int]:
-    """Certified cutoffs by language and measure.
+) -> dict[str | None, list[tuple[str, int]]]:
+    """Certified cutoffs of each language, as measures and their highest accepted step.
 
     ``measured`` has ``doc_id``, ``lang`` and the columns of :func:`measures`;
     ``labels`` has ``doc_id`` and ``label`` (1 for good). All labelled documents
-    that pass the fixed rules take part.
+    that pass the fixed rules take part, each in one half.
     """
     labels = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.min("label").alias("label"))
-    known = measured.where("NOT base_failed").join(labels, "doc_id")
-    steps = known.select("lang", "label", F.explode(F.create_map(
+    known = keep(
+        measured.where("NOT base_failed").join(labels, "doc_id")
+        .select("lang", "label", *MEASURES, (F.xxhash64("doc_id") > 0).alias("chooses"))
+    )
+    steps = known.where("chooses").select("lang", "label", F.explode(F.create_map(
         *[x for name in MEASURES for x in (F.lit(name), F.col(name))]
     )).alias("measure", "step"))
-    rows = steps.groupBy("lang", "measure", "step", "label").count().collect()
-    tables: dict[tuple[str | None, str], np.ndarray] = {}
-    for row in rows:
-        table = tables.setdefault((row["lang"], row["measure"]), np.zeros((2, STEPS + 1), np.int64))
+    tables: dict[str | None, dict[str, np.ndarray]] = {}
+    for row in steps.groupBy("lang", "measure", "step", "label").count().collect():
+        table = tables.setdefault(row["lang"], {}).setdefault(row["measure"], np.zeros((2, STEPS + 1), np.int64))
         table[int(row["label"] == 1), row["step"]] += row["count"]
-    found = {key: certified_cutoff(table[1], table[0], max_rejected, error / len(tables)) for key, table in tables.items()}
-    return {key: cutoff for key, cutoff in found.items() if cutoff is not None}
+    chosen = {}
+    for lang, own in tables.items():
+        found = [(useful_cutoff(table[1], table[0], max_rejected, error), name) for name, table in own.items()]
+        ranked = sorted(((-best[0], name, best[1]) for best, name in found if best is not None))
+        if ranked:
+            chosen[lang] = [(name, cutoff) for _, name, cutoff in ranked]
+    if not chosen:
+        return {}
+    tests = known.where("NOT chooses AND label = 1").select("lang", _above(chosen, _first_rejecting).alias("first"))
+    rejected = {lang: np.zeros(len(own) + 1, np.int64) for lang, own in chosen.items()}
+    for row in tests.dropna(subset=["first"]).groupBy("lang", "first").count().collect():
+        rejected[row["lang"]][row["first"]] += row["count"]
+    return {
+        lang: own[: certified_measures(counts[:-1].tolist(), int(counts.sum()), max_rejected, error / len(chosen))]
+        for (lang, own), counts in zip(chosen.items(), rejected.values())
+    }
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -164,7 +211,6 @@ def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     measured = keep(
         counted.select("doc_id", "lang", "counts.*").withColumn("base_failed", failed).withColumns(measures())
     )
-    rejected = F.lit(False)
-    for (lang, measure), cutoff in sorted(learn_cutoffs(measured, labels).items(), key=str):
-        rejected = rejected | (F.col("lang").eqNullSafe(F.lit(lang)) & (F.col(measure) > cutoff))
+    cutoffs = {lang: own for lang, own in learn_cutoffs(measured, labels).items() if own}
+    rejected = F.coalesce(_above(cutoffs, lambda own: _first_rejecting(own) < len(own)), F.lit(False))
     return measured.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"))
