@@ -2,9 +2,11 @@
 
 import itertools
 import os
+import random
 import re
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from migrawatch.operators import catalog, similarity
 
@@ -62,6 +64,24 @@ def test_near_duplicates_on_odd_rows(spark):
     assert len(got) >= 0.9 * len(want)
 
 
+def test_scripts_from_one_template_are_compared_only_if_similar(spark):
+    rng = random.Random(5)
+    shared = " ".join(f"col{i} integer not null," for i in range(12))
+    rows = []
+    for i in range(150):
+        own = [f"own{i}_{k}" for k in range(rng.choice([2, 25]))]
+        rows.append((i, "a.sql", f"create table t ({shared} {' '.join(own)});"))
+        if i % 10 == 0:
+            rows.append((i, "b.sql", f"create table t ({shared} {' '.join(own[:-1])} é);"))
+    tree = spark.createDataFrame(rows, "repo_id long, path string, content string")
+    got = {(r.repo_id_a, r.path_a, r.repo_id_b, r.path_b, round(r.similarity, 9))
+           for r in similarity.near_duplicates(tree).collect()}
+    assert got == brute_pairs(rows)
+    contents = tree.select(F.encode(F.concat_ws("/", "repo_id", "path"), "utf-8").alias("cid"), "content")
+    first = similarity.first_shingles(contents, similarity.count_shingles(contents), 0.8)
+    assert len(got) <= similarity.similar_candidates(first, 0.8).count() <= 1.1 * len(got)
+
+
 def test_role_closure_follows_chains_and_cycles(spark):
     rows = [
         (1, "a.sql", "GRANT r1 TO u1; grant r2, r3 to group r1;\\nGRANT SELECT ON t TO u9;"),
