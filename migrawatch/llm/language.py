@@ -27,11 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migrawatch.llm import arrays
-from migrawatch.llm.samples import labelled_texts
 from migrawatch.session import cut_lineage as keep
 
 ORDER = 4
-CALIBRATION_ROWS = 5_000
 ACCEPTED_SHARE = 0.995
 UNKNOWN = "und"
 
@@ -246,11 +244,10 @@ def cross_entropies(texts: arrays.Texts, models: LanguageModels) -> tuple[np.nda
     return total / np.maximum(1, np.bincount(owner, minlength=len(texts)))[:, None], letters
 
 
-def train(docs: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> LanguageModels:
+def train(docs: DataFrame) -> LanguageModels:
     """Learn from the ``text`` and ``lang`` of all ``docs``; rows without a ``lang`` are left out.
 
-    The cross-entropy above which a text is flagged comes from about
-    ``calibration_rows`` of these texts.
+    The cross-entropy above which a text is flagged comes from all these texts too.
     """
     models = build_models(keep(count_ngrams(docs)))
     if not models.languages:
@@ -266,9 +263,9 @@ def train(docs: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> Language
                 ["lang", "entropy", "letters"],
             )
 
-    sample = labelled_texts(docs, docs.select("doc_id", _number(models.languages).alias("label")), calibration_rows)
+    known = docs.where("lang IS NOT NULL").select(F.col("text").cast("string"), _number(models.languages).alias("label"))
     worst = (
-        sample.mapInArrow(run, "lang int, entropy double, letters long").where("letters > 0")
+        known.mapInArrow(run, "lang long, entropy double, letters long").where("letters > 0")
         .groupBy("lang").agg(F.percentile_approx("entropy", ACCEPTED_SHARE).alias("worst")).collect()
     )
     for row in worst:

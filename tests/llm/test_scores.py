@@ -136,6 +136,12 @@ def test_languages(make_docs, odd_docs, no_docs, spark):
         assert len(rows) == odd_docs.count()
 
 
+def test_every_known_text_counts_for_the_limit_of_its_language(make_docs):
+    texts = ["the morning garden"] * 12_000 + [f"{word} {word}" for word in WORDS]
+    models = language.train(make_docs(texts, ["en"] * 12_000 + [f"own-{word}" for word in WORDS]))
+    assert len(models.languages) == len(WORDS) + 1 and np.isfinite(models.worst).all()
+
+
 def test_small_language_next_to_millions_of_ngrams(make_docs, spark):
     rng = random.Random(10)
     # Random characters, made up for the test: nearly every run of four is new.
