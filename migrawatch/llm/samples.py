@@ -1,4 +1,4 @@
-"""Labelled rows of bounded number for fitting classifiers."""
+"""Labelled rows for fitting classifiers, all or a bounded number."""
 
 from __future__ import annotations
 
@@ -19,15 +19,17 @@ def highest_hash(limit: int, rows: int) -> int:
     return min((1 << 63) - 1, limit * (1 << 64) // max(1, rows) - (1 << 63))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int | None = TRAINING_ROWS) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` for about ``limit`` labelled documents, or all if fewer.
 
     ``labels`` has the columns ``doc_id`` and ``label``; rows with a null are
     left out. Which rows are taken depends on a hash of their id. Their number
     is bounded, so they are sent to every task rather than shuffling texts.
+    Without a ``limit`` all labelled documents are returned.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int")).dropna()
-    known = known.where(F.xxhash64("doc_id") <= highest_hash(limit, known.count()))
+    if limit is not None:
+        known = known.where(F.xxhash64("doc_id") <= highest_hash(limit, known.count()))
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
-    return texts.join(F.broadcast(known), "doc_id")
+    return texts.join(known if limit is None else F.broadcast(known), "doc_id")

@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migrawatch.llm import arrays, disguise
-from migrawatch.llm.samples import TRAINING_ROWS, labelled_texts
+from migrawatch.llm.samples import labelled_texts
 from migrawatch.session import store_step
 
 # Lengths of word beginnings in bytes, from vague to exact; zero is the whole word.
 BEGINNINGS = (4, 5, 6, 0)
 MIN_TOXIC = 4
+# A known word occurs at least once in so many documents on average.
+KNOWN_WORD_DOCUMENTS = 5_000
 PRIOR_ROWS = 3
 MIN_PRECISION = 0.5
 
@@ -87,57 +89,67 @@ def learn_characters(docs: DataFrame) -> np.ndarray:
     return disguise.character_model(counts)
 
 
-def known_words(sample: DataFrame) -> dict[str, int]:
-    """Counts of the plain words that occur at least ``MIN_TOXIC`` times in ``sample``."""
+def known_words(texts: DataFrame) -> dict[str, int]:
+    """Counts of the plain words that are usual in ``texts``, from all of them.
+
+    They occur at least ``MIN_TOXIC`` times and once in ``KNOWN_WORD_DOCUMENTS`` texts,
+    so that rare misspellings stay unknown however many texts there are.
+    """
+    least = max(MIN_TOXIC, texts.count() / KNOWN_WORD_DOCUMENTS)
     word = F.explode(F.split(F.lower("text"), r"""[\s.,;:?!"'()]+""")).alias("word")
-    rows = sample.select(word).where(F.col("word").rlike("^[a-z]{1,40}$")).groupBy("word").count()
-    return {row["word"]: row["count"] for row in rows.where(F.col("count") >= MIN_TOXIC).collect()}
+    rows = texts.select(word).where(F.col("word").rlike("^[a-z]{1,40}$")).groupBy("word").count()
+    return {row["word"]: row["count"] for row in rows.where(F.col("count") >= least).collect()}
 
 
-def choose_marks(
-    documents: list[np.ndarray], clean: dict[int, int], base: float
-) -> tuple[np.ndarray, np.ndarray]:
+def choose_marks(found: DataFrame, base: float) -> tuple[np.ndarray, np.ndarray]:
     """Telling marks and their precision.
 
-    ``documents`` holds the marks of each toxic document, ``clean`` the number
-    of clean documents with each mark. The mark that explains most is taken
-    first, and the most exact one among equals. Later ones are judged on
+    ``found`` has a row for each ``mark`` of each toxic document ``doc``, and how
+    many clean documents hold the mark (``against``). The mark that explains most
+    is taken first, and the most exact one among equals. Later ones are judged on
     documents not yet explained, so that words which merely stand in the same
     documents are not blamed.
+
+    A mark that is the best one of all its documents would be taken before any
+    other mark of these, so each round takes all such marks at once.
     """
-    marks, codes = np.unique(np.concatenate([*documents, np.empty(0, np.uint64)]), return_inverse=True)
-    owner = np.repeat(np.arange(len(documents)), [len(x) for x in documents])
-    against = np.array([clean.get(int(x), 0) for x in marks])
-    exactness = (marks & np.uint64(3)).astype(float) / 10
-    chosen, shares = [], []
-    open_ = np.ones(len(documents), bool)
-    while len(marks):
-        live = open_[owner]
-        support = np.bincount(codes[live], minlength=len(marks))
-        share = (support + PRIOR_ROWS * base) / (support + against + PRIOR_ROWS)
-        value = np.where((support >= MIN_TOXIC) & (share >= MIN_PRECISION), support - 10.0 * against + exactness, -np.inf)
-        best = value.argmax()
-        if value[best] == -np.inf:
+    chosen: dict[int, float] = {}
+    share = (F.col("support") + PRIOR_ROWS * base) / (F.col("support") + F.col("against") + PRIOR_ROWS)
+    value = F.col("support") - 10.0 * F.col("against") + F.col("mark").bitwiseAND(F.lit(3)) / 10
+    # Among equals the smallest mark, read as an unsigned number, is best.
+    smallest = F.col("mark").bitwiseXOR(F.lit((1 << 63) - 1))
+    while True:
+        judged = (
+            found.groupBy("mark", "against").agg(F.count("*").alias("support")).withColumn("share", share)
+            .where((F.col("support") >= MIN_TOXIC) & (F.col("share") >= MIN_PRECISION))
+            .select("mark", F.struct(value.alias("value"), smallest.alias("smallest"), "mark", "support", "share").alias("rank"))
+        )
+        live = store_step(found.join(judged, "mark"))
+        best = live.groupBy("doc").agg(F.max("rank").alias("best")).select("doc", "best.*")
+        taken = best.groupBy("mark", "support", "share").count().where("count = support").collect()
+        if not taken:
             break
-        chosen.append(marks[best])
-        shares.append(share[best])
-        open_[owner[codes == best]] = False
-    order = np.argsort(np.array(chosen, np.uint64))
-    return np.array(chosen, np.uint64)[order], np.array(shares, float)[order]
+        chosen |= {row["mark"]: row["share"] for row in taken}
+        marks = found.sparkSession.createDataFrame([(row["mark"],) for row in taken], "mark long")
+        explained = live.join(marks, "mark").select("doc").distinct()
+        found = live.select("doc", "mark", "against").join(explained, "doc", "left_anti")
+    marks = np.array(list(chosen), np.int64).view(np.uint64)
+    order = np.argsort(marks)
+    return marks[order], np.array(list(chosen.values()), float)[order]
 
 
-def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label`` 0 or 1) and the texts of ``docs``.
 
-    The character model covers all texts. Telling marks come from about
-    ``limit`` labelled documents at most.
+    The character model covers all texts, known words and telling marks all labelled ones.
     """
     characters = learn_characters(docs)
-    sample = store_step(labelled_texts(docs, labels, limit))
-    words = known_words(sample)
+    known = store_step(labelled_texts(docs, labels, None))
+    none = np.empty(0)
+    reading = docs.sparkSession.sparkContext.broadcast(ToxicityModel(characters, none, none, 0.0, known_words(known)))
 
     def toxic_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = disguise.Restorer(characters, words)
+        restorer = reader_of(reading.value)
         for rows, texts in arrays.pieces(batches):
             marks, owner = word_marks(_restored(texts, restorer))
             cuts = np.searchsorted(np.sort(owner), np.arange(len(texts) + 1))
@@ -145,33 +157,47 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> Tox
             lists = [np.unique(marks[a:b]) for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(lists, pa.list_(pa.int64()))], ["marks"])
 
-    found = sample.where("label = 1").select("text").mapInArrow(toxic_marks, "marks array<long>")
-    lists = found.toArrow().column("marks").chunks
-    documents = [row.values.to_numpy().view(np.uint64) for chunk in lists for row in chunk]
-    marks, counts = np.unique(np.concatenate([*documents, np.empty(0, np.uint64)]), return_counts=True)
-    candidates = marks[counts >= MIN_TOXIC]
-    documents = [x[arrays.find_sorted(candidates, x)[1]] for x in documents]
+    toxic = store_step(known.where("label = 1").select("text").mapInArrow(toxic_marks, "marks array<long>"))
+    often = toxic.select(F.explode("marks").alias("mark")).groupBy("mark").count().where(F.col("count") >= MIN_TOXIC).toArrow()
+    candidates = often.column("mark").to_numpy().view(np.uint64)
+    order = np.argsort(candidates)
+    candidates, support = candidates[order], often.column("count").to_numpy()[order]
 
     def clean_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = disguise.Restorer(characters, words)
-        total = np.zeros(len(candidates) + 1, np.int64)
-        rows_seen = 0
+        restorer = reader_of(reading.value)
+        total = np.zeros(len(candidates), np.int64)
         for rows, texts in arrays.pieces(batches):
-            rows_seen += len(texts)
             marks, owner = word_marks(_restored(texts, restorer))
-            at, known = arrays.find_sorted(candidates, marks)
-            pairs = np.unique(owner[known] * (len(candidates) + 1) + at[known])
-            total += np.bincount(pairs % (len(candidates) + 1), minlength=len(total))
-        total[-1] = rows_seen
+            at, held = arrays.find_sorted(candidates, marks)
+            pairs = np.unique(owner[held] * len(candidates) + at[held])
+            total += np.bincount(pairs % max(1, len(candidates)), minlength=len(total))
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "count"])
 
-    rows = sample.where("label = 0").select("text").mapInArrow(clean_marks, "at long, count long")
-    total = {row["at"]: row["count"] for row in rows.groupBy("at").agg(F.sum("count").alias("count")).collect()}
-    clean_rows = total.pop(len(candidates), 0)
-    base = (len(documents) + 1) / (len(documents) + clean_rows + 2)
-    chosen, shares = choose_marks(documents, {int(candidates[at]): n for at, n in total.items()}, base)
-    return ToxicityModel(characters, chosen, shares, base, words)
+    clean = known.where("label = 0").select("text")
+    counted = clean.mapInArrow(clean_marks, "at long, count long").groupBy("at").agg(F.sum("count").alias("count")).toArrow()
+    against = np.zeros(len(candidates), np.int64)
+    against[counted.column("at").to_numpy()] = counted.column("count").to_numpy()
+    n_toxic = toxic.count()
+    base = (n_toxic + 1) / (n_toxic + clean.count() + 2)
+    # The share of a mark only falls as documents are explained.
+    telling = (support + PRIOR_ROWS * base) / (support + against + PRIOR_ROWS) >= MIN_PRECISION
+    candidates, against = candidates[telling], against[telling]
+
+    def telling_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("marks")
+            at, held = arrays.find_sorted(candidates, lists.flatten().to_numpy().view(np.uint64))
+            doc = batch.column("doc").to_numpy().repeat(lists.value_lengths().to_numpy())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[held]), pa.array(candidates[at[held]].view(np.int64)), pa.array(against[at[held]])],
+                ["doc", "mark", "against"],
+            )
+
+    numbered = toxic.select(F.monotonically_increasing_id().alias("doc"), "marks")
+    found = store_step(numbered.mapInArrow(telling_marks, "doc long, mark long, against long"))
+    chosen, shares = choose_marks(found, base)
+    return ToxicityModel(characters, chosen, shares, base, reading.value.words)
 
 
 def score_texts(texts: arrays.Texts, model: ToxicityModel, restorer: disguise.Restorer) -> np.ndarray:

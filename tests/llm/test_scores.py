@@ -48,6 +48,37 @@ def test_toxicity_finds_words_inside_spaced_out_text(rude, make_docs):
     assert all(score[i] > 0.5 for i in range(4)) and score[4] < 0.5
 
 
+def test_toxicity_learns_from_every_labelled_document(make_docs):
+    # Four rude documents, made up for the test, among many others.
+    texts = ["people walked"] * 30_000
+    for at in (7, 9_000, 17_000, 29_000):
+        texts[at] = "people grumbolt"
+    docs = make_docs(texts)
+    model = toxicity.train(docs, docs.select("doc_id", F.col("text").contains("grumbolt").cast("int").alias("label")))
+    assert model.words["people"] == 30_000 and model.words["walked"] == 29_996
+    new = toxicity.toxicity_scores(make_docs(["a grumbolt", "people"]), model)
+    assert {row["doc_id"]: row["score"] >= 0.5 for row in new.collect()} == {0: True, 1: False}
+
+
+def test_marks_are_chosen_one_after_the_other(spark):
+    rng = random.Random(14)
+    documents = [set(rng.choices(range(0, 200), k=rng.randint(1, 9))) for _ in range(300)]
+    against = {mark: rng.choice([0, 0, 1, 2]) for mark in range(200)}
+    rows = [(doc, mark, against[mark]) for doc, marks in enumerate(documents) for mark in marks]
+    marks, shares = toxicity.choose_marks(spark.createDataFrame(rows, "doc long, mark long, against long"), 0.1)
+    expected, left = {}, documents
+    while True:
+        support = Counter(mark for marks_ in left for mark in marks_)
+        share = {mark: (n + 0.3) / (n + against[mark] + 3) for mark, n in support.items()}
+        options = [mark for mark, n in support.items() if n >= toxicity.MIN_TOXIC and share[mark] >= toxicity.MIN_PRECISION]
+        if not options:
+            break
+        best = max(options, key=lambda mark: (support[mark] - 10 * against[mark] + (mark & 3) / 10, -mark))
+        expected[best] = pytest.approx(share[best])
+        left = [marks_ for marks_ in left if best not in marks_]
+    assert dict(zip(marks.tolist(), shares.tolist())) == expected
+
+
 def test_toxicity_without_labels_rejects_nothing(odd_docs):
     model = toxicity.train(odd_docs, odd_docs.select("doc_id", F.lit(None).alias("label")))
     assert toxicity.toxicity_scores(odd_docs, model).where("score >= 0.5").count() == 0
