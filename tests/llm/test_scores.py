@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from migrawatch.llm import arrays, disguise, language, quality, rules, samples, toxicity
 
 WORDS = ["house", "water", "little", "morning", "people", "garden", "story", "window", "walked", "river", "silent"]
@@ -60,6 +61,17 @@ def test_toxicity_learns_from_every_labelled_document(make_docs):
     assert {row["doc_id"]: row["score"] >= 0.5 for row in new.collect()} == {0: True, 1: False}
 
 
+def test_preparing_documents_learns_from_every_label(make_docs, spark, tmp_path):
+    # Four rude documents, made up for the test, among many others.
+    texts = ["people walked"] * 30_000
+    for at in (7, 9_000, 17_000, 29_000):
+        texts[at] = "people grumbolt"
+    docs = make_docs(texts)
+    labels = docs.select("doc_id", F.col("text").contains("grumbolt").cast("int").alias("toxic"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 29_996
+
+
 def test_marks_are_chosen_one_after_the_other(spark):
     rng = random.Random(14)
     documents = [set(rng.choices(range(0, 200), k=rng.randint(1, 9))) for _ in range(300)]
