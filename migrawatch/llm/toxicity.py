@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +28,15 @@ KNOWN_WORD_DOCUMENTS = 5_000
 PRIOR_ROWS = 3
 MIN_PRECISION = 0.5
 
+# Small letters for capitals, and blanks for all that ends a word.
+_SPLIT = arrays.LOWER.copy()
+_SPLIT[np.frombuffer(b"\t\n\v\f\r.,;:?!\"'()", np.uint8)] = ord(" ")
+
 
 class ToxicityModel(NamedTuple):
     """``marks`` are sorted hashes of telling word parts, ``shares`` how often they mean toxic text.
 
-    ``words`` counts the words that labelled documents hold often enough to be judged as they stand.
+    ``words`` counts the words that documents hold often enough to be judged as they stand.
     """
 
     characters: np.ndarray
@@ -89,16 +94,25 @@ def learn_characters(docs: DataFrame) -> np.ndarray:
     return disguise.character_model(counts)
 
 
-def known_words(texts: DataFrame) -> dict[str, int]:
-    """Counts of the plain words that are usual in ``texts``, from all of them.
+def known_words(docs: DataFrame) -> dict[str, int]:
+    """Counts of the plain words that are usual in ``docs``, from all of them.
 
     They occur at least ``MIN_TOXIC`` times and once in ``KNOWN_WORD_DOCUMENTS`` texts,
     so that rare misspellings stay unknown however many texts there are.
     """
-    least = max(MIN_TOXIC, texts.count() / KNOWN_WORD_DOCUMENTS)
-    word = F.explode(F.split(F.lower("text"), r"""[\s.,;:?!"'()]+""")).alias("word")
-    rows = texts.select(word).where(F.col("word").rlike("^[a-z]{1,40}$")).groupBy("word").count()
-    return {row["word"]: row["count"] for row in rows.where(F.col("count") >= least).collect()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in arrays.pieces(batches):
+            data = pa.py_buffer(_SPLIT[texts.data])
+            column = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(texts.offsets), data)
+            word, count = pc.ascii_split_whitespace(column).flatten().value_counts().flatten()
+            plain = pc.match_substring_regex(word, "^[a-z]{1,40}$")
+            yield pa.RecordBatch.from_arrays([word.filter(plain).cast(pa.string()), count.filter(plain)], ["word", "count"])
+
+    least = max(MIN_TOXIC, docs.count() / KNOWN_WORD_DOCUMENTS)
+    rows = docs.select(F.col("text").cast("string")).mapInArrow(run, "word string, count long")
+    rows = rows.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    return {row["word"]: row["count"] for row in rows.collect()}
 
 
 def choose_marks(found: DataFrame, base: float) -> tuple[np.ndarray, np.ndarray]:
@@ -141,12 +155,12 @@ def choose_marks(found: DataFrame, base: float) -> tuple[np.ndarray, np.ndarray]
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label`` 0 or 1) and the texts of ``docs``.
 
-    The character model covers all texts, known words and telling marks all labelled ones.
+    The character model and known words cover all texts, telling marks all labelled ones.
     """
     characters = learn_characters(docs)
-    known = store_step(labelled_texts(docs, labels, None))
     none = np.empty(0)
-    reading = docs.sparkSession.sparkContext.broadcast(ToxicityModel(characters, none, none, 0.0, known_words(known)))
+    reading = docs.sparkSession.sparkContext.broadcast(ToxicityModel(characters, none, none, 0.0, known_words(docs)))
+    known = store_step(labelled_texts(docs, labels, None))
 
     def toxic_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = reader_of(reading.value)

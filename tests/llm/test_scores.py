@@ -61,6 +61,12 @@ def test_toxicity_learns_from_every_labelled_document(make_docs):
     assert {row["doc_id"]: row["score"] >= 0.5 for row in new.collect()} == {0: True, 1: False}
 
 
+def test_toxicity_knows_the_words_of_documents_without_labels(make_docs):
+    docs = make_docs(["People walked,\n(people) talked"] * 9 + ["don't WALKED über 7up", None, ""])
+    model = toxicity.train(docs, docs.where("doc_id < 2").select("doc_id", F.lit(0).alias("label")))
+    assert model.words == {"people": 18, "walked": 10, "talked": 9}
+
+
 def test_preparing_documents_learns_from_every_label(make_docs, spark, tmp_path):
     # Four rude documents, made up for the test, among many others.
     texts = ["people walked"] * 30_000
