@@ -274,3 +274,14 @@ def test_samples_are_bounded_and_folds_follow_the_id(make_docs):
     assert 100 < samples.labelled_texts(docs, labels, 200).count() < 300
     assert samples.labelled_texts(docs, labels).count() == 2000
     assert docs.where("doc_id = 123").select(samples.fold("doc_id", 5)).first()[0] == 2286445522 % 5
+
+
+def test_texts_without_a_label_are_sorted_out_before_the_join(spark):
+    # Ids far apart, negative ones too; every third one is looked for.
+    rows = spark.range(30_000).select(F.xxhash64("id").alias("doc_id"), (F.col("id") % 3 == 0).alias("known"))
+    left = samples.with_likely_ids(rows, rows.where("known").select("doc_id"))
+    counts = {row["known"]: row["count"] for row in left.groupBy("known").count().collect()}
+    assert counts[True] == 10_000 and counts[False] < 2_000
+    assert samples.with_likely_ids(rows, rows.limit(0)).count() == 0
+    labels = rows.where("known").select("doc_id", F.lit(1).alias("label"))
+    assert samples.labelled_texts(rows.withColumn("text", F.lit("")), labels, None).count() == 10_000
