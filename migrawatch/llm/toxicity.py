@@ -55,26 +55,33 @@ _READER: list = [None, None]
 
 
 def reader_of(model: ToxicityModel) -> disguise.Restorer:
-    """The restorer of a model; a worker keeps the latest one with all words that it has judged."""
-    if _READER[0] is not model:
-        _READER[:] = model, disguise.Restorer(model.characters, model.words)
-    return _READER[1]
+    """The restorer of a model.
+
+    A worker keeps the latest one with all words that it has read, also for
+    other models with the same characters and known words.
+    """
+    kept, restorer = _READER
+    if kept is not model:
+        if kept is None or kept.words != model.words or not np.array_equal(kept.characters, model.characters):
+            restorer = disguise.Restorer(model.characters, model.words)
+        _READER[:] = model, restorer
+    return restorer
 
 
 def word_marks(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and word beginnings, and the text each belongs to."""
     words = arrays.find_words(texts, ~disguise.IS_LETTER)
     owner = words.owner()
-    marks, owners = [], []
+    starts, ends, kinds, owners = [], [], [], []
     for kind, size in enumerate(BEGINNINGS):
         fits = words.ends - words.starts >= size if size else slice(None)
-        starts = words.starts[fits]
-        ends = starts + size if size else words.ends
-        part = arrays.Words(starts, ends, words.first)
-        # The last two bits tell a whole word from an equal beginning of another word.
-        marks.append(arrays.word_hashes(texts, part) & ~np.uint64(3) | np.uint64(kind))
+        starts.append(words.starts[fits])
+        ends.append(starts[-1] + size if size else words.ends)
+        kinds.append(np.full(len(starts[-1]), kind, np.uint64))
         owners.append(owner[fits])
-    return np.concatenate(marks), np.concatenate(owners)
+    parts = arrays.Words(np.concatenate(starts), np.concatenate(ends), words.first)
+    # The last two bits tell a whole word from an equal beginning of another word.
+    return arrays.word_hashes(texts, parts) & ~np.uint64(3) | np.concatenate(kinds), np.concatenate(owners)
 
 
 def learn_characters(docs: DataFrame) -> np.ndarray:

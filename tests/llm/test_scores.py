@@ -145,6 +145,41 @@ def test_reading_many_texts_equals_reading_one_by_one():
     assert sum(text.lower() == plain for text, plain in zip(texts, expected)) > 50
 
 
+def test_a_disguised_word_is_read_once_for_all_texts(monkeypatch):
+    counts = disguise.count_trigrams(arrays.texts_from([" ".join(WORDS).encode() * 50]))
+    restorer, read = disguise.Restorer(disguise.character_model(counts)), []
+    whole = restorer._read
+    monkeypatch.setattr(restorer, "_read", lambda found: read.append(found[0]) or whole(found))
+    texts = [f"w4ter {word}, sillent" for word in WORDS] * 20
+    assert restorer.restore_all(texts) == [f"water {word}, silent" for word in WORDS] * 20
+    assert read.count("w4ter") == read.count("sillent") == 1
+    # Long words may hold any amount of text, so their readings are not kept.
+    kept = len(restorer.readings)
+    assert restorer.restore_all(["w4ter" * 50]) == ["water" * 50] and len(restorer.readings) == kept
+
+
+def test_scoring_goes_on_with_the_words_read_in_training():
+    counts = disguise.count_trigrams(arrays.texts_from([" ".join(WORDS).encode() * 50]))
+    none = np.empty(0)
+    learning = toxicity.ToxicityModel(disguise.character_model(counts), none, none, 0.0, {"water": 9})
+    scoring = learning._replace(characters=learning.characters.copy(), base=0.1, words={"water": 9})
+    assert toxicity.reader_of(scoring) is toxicity.reader_of(learning)
+    assert toxicity.reader_of(scoring._replace(words={"water": 8})) is not toxicity.reader_of(learning)
+
+
+def test_paths_that_cannot_catch_up_do_not_change_the_reading(monkeypatch):
+    rng = random.Random(15)
+    counts = disguise.count_trigrams(arrays.texts_from([sentence(rng, [*WORDS, "a", "you"], 5000).encode()]))
+    model = disguise.character_model(counts)
+    quick = disguise.Restorer(model)
+    monkeypatch.setattr(disguise, "catching_up", lambda model: np.full((disguise.SYMBOLS**2,) * 2, np.inf))
+    full = disguise.Restorer(model)
+    for _ in range(400):
+        letters = [rng.choice([x, x, x, x * 2, x * 3, "$", "0", "!"]) for x in rng.choice(WORDS) + rng.choice(["", *WORDS])]
+        word = rng.choice(["", "", " "]).join("".join(letters))
+        assert quick.decode(word) == full.decode(word)
+
+
 def test_sample_size_holds_for_huge_tables():
     for limit, rows in ((20_000, 50_000_000_000), (5_000, 10**12), (10, 40), (10, 5), (10, 0)):
         share = (samples.highest_hash(limit, rows) + (1 << 63) + 1) / (1 << 64)
